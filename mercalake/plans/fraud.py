@@ -142,9 +142,9 @@ def train_fraud_classifier(training: DataFrame, test_share: float = 0.2, seed: i
 
     data = training.select(
         "id_pedido", F.col("is_fraud").cast("double").alias("label"),
-        F.coalesce(F.col("sexo"), F.lit("?")).alias("sexo_k"),
-        F.coalesce(F.col("device"), F.lit("?")).alias("device_k"),
-        F.coalesce(F.col("cell"), F.lit("?")).alias("cell_k"),
+        F.concat(F.lit("s:"), F.coalesce(F.col("sexo"), F.lit("?"))).alias("sexo_k"),
+        F.concat(F.lit("d:"), F.coalesce(F.col("device"), F.lit("?"))).alias("device_k"),
+        F.concat(F.lit("c:"), F.coalesce(F.col("cell"), F.lit("?"))).alias("cell_k"),
         F.coalesce(F.col("age"), F.lit(-1)).cast("double").alias("age_f"),
         F.col("n_items").cast("double").alias("n_items_f"),
         F.col("basket_value").cast("double").alias("basket_f"),

@@ -30,10 +30,13 @@ from mercalake.session import run_folder
 from mercalake.sources.lake import Lake
 from mercalake.sources.tables import OLTP_TABLES, read_sources
 
-ZERO = F.lit(0).cast("decimal(10,2)")
 _MAX_LOOKUP_ROWS = 1_000_000
 
 
+def _zero():
+    return F.lit(0).cast("decimal(10,2)")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = _MAX_LOOKUP_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
@@ -57,20 +60,20 @@ def bronze_categories(categorias: DataFrame) -> DataFrame:
 
 def bronze_products(produtos: DataFrame) -> DataFrame:
     return produtos.select("id_categoria", "id", "descricao",
-                           F.coalesce(F.col("valor_unit"), ZERO).cast("decimal(10,2)").alias("valor_unit"),
+                           F.coalesce(F.col("valor_unit"), _zero()).cast("decimal(10,2)").alias("valor_unit"),
                            "created_at", "updated_at")
 
 
 def bronze_orders(pedidos: DataFrame) -> DataFrame:
     return pedidos.select("id_pessoa", "id", F.col("dt_venda").cast("date").alias("dt_venda"),
-                          F.coalesce(F.col("valor_total"), ZERO).cast("decimal(10,2)").alias("valor_total"),
+                          F.coalesce(F.col("valor_total"), _zero()).cast("decimal(10,2)").alias("valor_total"),
                           "created_at", "updated_at")
 
 
 def bronze_order_items(itens: DataFrame) -> DataFrame:
     return itens.select("id_pedido", "id_produto",
                         F.coalesce(F.col("qtde"), F.lit(0)).cast("int").alias("qtde"),
-                        F.coalesce(F.col("valor_total"), ZERO).cast("decimal(10,2)").alias("valor_total"),
+                        F.coalesce(F.col("valor_total"), _zero()).cast("decimal(10,2)").alias("valor_total"),
                         "created_at", "updated_at")
 
 
@@ -111,11 +114,11 @@ def fact_orders(pedidos: DataFrame, itens: DataFrame, auditoria: DataFrame) -> D
     """
     orders = pedidos.select(F.col("id").alias("id_pedido"), "id_pessoa",
                             F.col("dt_venda").cast("date").alias("dt_venda"),
-                            F.coalesce(F.col("valor_total"), ZERO).alias("valor_total"),
+                            F.coalesce(F.col("valor_total"), _zero()).alias("valor_total"),
                             "created_at", "updated_at")
     items = itens.select("id_pedido", "id_produto",
                          F.coalesce(F.col("qtde"), F.lit(0)).cast("int").alias("qtde"),
-                         F.coalesce(F.col("valor_total"), ZERO).cast("decimal(10,2)").alias("valor_unit"))
+                         F.coalesce(F.col("valor_total"), _zero()).cast("decimal(10,2)").alias("valor_unit"))
     audit = auditoria.select("id_pedido", "dispositivo", "geohash", "telefone")
     return orders.join(items, "id_pedido").join(audit, "id_pedido").select(*FACT_COLUMNS)
 
@@ -129,7 +132,7 @@ def items_by_person(fact: DataFrame, products: DataFrame, people: DataFrame) ->
     prod = products.select(F.col("id").alias("id_produto"), "cat_desc", "descricao")
     pers = people.select(F.col("id").alias("id_pessoa"), "nome", "sexo", "dt_nasc")
     joined = fact.join(prod, "id_produto").join(pers, "id_pessoa")
-    return joined.select(*[F.coalesce(F.col("valor_unit"), ZERO).alias("total") if c == "total" else F.col(c)
+    return joined.select(*[F.coalesce(F.col("valor_unit"), _zero()).alias("total") if c == "total" else F.col(c)
                            for c in GOLD_COLUMNS])
 
 

@@ -106,29 +106,32 @@ FLAG_SCHEMA = ("id_pedido long, id_pessoa long, dt_venda timestamp_ntz, uf strin
 STATE_SCHEMA = "device string, dt_venda timestamp_ntz, id_pedido long"
 
 
-def _flag_person(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Flag one person's orders of a batch in (sale time, id) order against the last device."""
-    frame = pd.concat(list(pdfs), ignore_index=True).sort_values(["dt_venda", "id_pedido"], kind="mergesort")
-    last_device, last_at, last_id = (state.get if state.exists else (None, None, None))
-    flags, late = [], []
-    for row in frame.itertuples(index=False):
-        device = row.device if isinstance(row.device, str) else None
-        is_late = last_at is not None and (row.dt_venda, row.id_pedido) < (last_at, last_id)
-        flags.append(device is not None and last_device is not None and device != last_device)
-        late.append(bool(is_late))
-        if not is_late:
-            last_at, last_id = row.dt_venda, row.id_pedido
-            if device is not None:
-                last_device = device
-    state.update((last_device, last_at, last_id))
-    out = frame[["id_pedido", "id_pessoa", "dt_venda", "uf", "location"]].copy()
-    out["device_change"] = flags
-    out["late"] = late
-    yield out
+def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> DataFrame:
+    """Orders streaming in, joined to their earliest audit row and cell state, flagged per person.
 
+    The per-person function is defined here so that it travels to the Python workers
+    by value, with nothing to import there but pandas.
+    """
+    def flag_person(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        """Flag one person's orders of a batch in (sale time, id) order against the last device."""
+        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(["dt_venda", "id_pedido"], kind="mergesort")
+        last_device, last_at, last_id = (state.get if state.exists else (None, None, None))
+        flags, late = [], []
+        for row in frame.itertuples(index=False):
+            device = row.device if isinstance(row.device, str) else None
+            is_late = last_at is not None and (row.dt_venda, row.id_pedido) < (last_at, last_id)
+            flags.append(device is not None and last_device is not None and device != last_device)
+            late.append(bool(is_late))
+            if not is_late:
+                last_at, last_id = row.dt_venda, row.id_pedido
+                if device is not None:
+                    last_device = device
+        state.update((last_device, last_at, last_id))
+        out = frame[["id_pedido", "id_pessoa", "dt_venda", "uf", "location"]].copy()
+        out["device_change"] = flags
+        out["late"] = late
+        yield out
 
-def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> DataFrame:
-    """Orders streaming in, joined to their earliest audit row and cell state, flagged per person."""
     audit_rows = latest_per_key(audit.select("id_pedido", "created_at", "dispositivo", "geohash", "telefone", "updated_at"),
                                 ["id_pedido"], ["created_at", "dispositivo"], earliest=True)
     cells = bounded_broadcast(celulas.select(F.col("geohash").alias("cell"), "uf"))
@@ -139,7 +142,7 @@ def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> Data
         .withColumn("location", F.col("geohash").isNotNull() & (F.col("uf").isNull() | ~F.col("uf").isin(list(ALLOWED_STATES))))
     return rows.select("id_pedido", "id_pessoa", "dt_venda", "uf", "location", "device") \
         .groupBy("id_pessoa").applyInPandasWithState(
-            _flag_person, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+            flag_person, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 # Entry functions

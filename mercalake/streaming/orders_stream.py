@@ -15,6 +15,7 @@ reported as late and leaves the state unchanged.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 
 import pandas as pd
@@ -65,13 +66,22 @@ def _latest_audit(audit: DataFrame) -> DataFrame:
 
 def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lake, statics: dict[str, DataFrame],
                          checkpoint_root: str, buckets: int = 16, trigger: dict | None = None) -> list:
-    """One query per source stream; each appends to bronze and upserts the touched orders into gold."""
+    """One query per source stream; each appends to bronze and upserts the touched orders into gold.
+
+    Gold has a single writer: the three queries run side by side, and their batch
+    functions (which run in this driver process) take turns through one lock.
+    """
     trigger = trigger or {"availableNow": True}
     queries = []
+    gold_writer = threading.Lock()
     for name, stream in streams.items():
         key = "id" if name == "pedidos" else "id_pedido"
 
         def apply(batch: DataFrame, batch_id: int, name=name, key=key) -> None:
+            with gold_writer:
+                upsert(batch, name, key)
+
+        def upsert(batch: DataFrame, name: str, key: str) -> None:
             rows = batch.checkpoint(eager=True)
             if rows.isEmpty():
                 return

@@ -86,7 +86,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = sort_key(*order, *rest)
+    named = {c for c in order if isinstance(c, str)}
+    ordering = sort_key(*order, *[c for c in rest if c not in named])
     row = F.struct(*[F.col(c) for c in rest])
     pick = F.min_by(row, ordering) if earliest else F.max_by(row, ordering)
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*").select(*df.columns)

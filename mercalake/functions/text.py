@@ -42,3 +42,9 @@ def timestamp_text(ts) -> Column:
     """'yyyy-MM-dd HH:mm:ss' plus '.' and the fraction without trailing zeros (none when zero)."""
     full = F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return F.regexp_replace(full, r"\.?0+$", "")
+
+
+def regex_columns(text, pattern: str, names) -> list[Column]:
+    """The capture groups of ``pattern`` in ``text`` as named text columns (empty when absent)."""
+    t = _col(text)
+    return [F.regexp_extract(t, pattern, i + 1).alias(name) for i, name in enumerate(names)]

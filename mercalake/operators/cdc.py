@@ -164,12 +164,6 @@ def latest_state(events: DataFrame, key: str = "key", seq: str = "lsn") -> DataF
     return last.select(key, "_e.*").where(F.col("op") != "d")
 
 
-def route_messages(rows: DataFrame, include: Sequence[str], prefix: str) -> DataFrame:
-    """Messages of the listed tables with their destination ``prefix.schema.table``."""
-    return rows.where(F.col("tabela").isin(list(include))).select(
-        *MESSAGE_KEYS, F.concat_ws(".", F.lit(prefix), F.col("schema_name"), F.col("tabela")).alias("route"))
-
-
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Change events that turn snapshot ``old`` into ``new``.
 
@@ -178,6 +172,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     Output: op, the key columns, ``before`` and ``after`` full images.
     """
     keys = list(keys)
+    if old.isEmpty():
+        return snapshot_events(new, keys)
     cols = new.columns
     o = old.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("before"))
     n = new.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("after"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercalake.functions.text import regex_columns
 from mercalake.sources.delimited import strip_cr
 from mercalake.sources.tables import read_source
 
@@ -45,14 +46,11 @@ def letter_count(lines: DataFrame, letters=("M", "F"), text: str = "texto") -> D
 def regex_parse(lines: DataFrame, text: str = "texto") -> DataFrame:
     """Lines matching the export pattern, as columns; dt_nasc NULL when absent or not a real date."""
     t = strip_cr(F.col(text))
-    rows = lines.select(t.alias("_t")).where(F.col("_t").rlike(LINE_PATTERN))
-
-    def g(i):
-        return F.regexp_extract("_t", LINE_PATTERN, i)
-
-    return rows.select(g(1).try_cast("bigint").alias("sk_pessoa"), g(2).try_cast("bigint").alias("id"),
-                       g(3).alias("nome"), g(4).alias("sexo"), g(5).try_cast("date").alias("dt_nasc"),
-                       g(6).alias("created_at"), g(7).alias("updated_at"))
+    names = ("sk_pessoa", "id", "nome", "sexo", "dt_nasc", "created_at", "updated_at")
+    rows = lines.select(t.alias("_t")).where(F.col("_t").rlike(LINE_PATTERN)) \
+        .select(*regex_columns("_t", LINE_PATTERN, names))
+    return rows.select(F.col("sk_pessoa").try_cast("bigint"), F.col("id").try_cast("bigint"), "nome", "sexo",
+                       F.col("dt_nasc").try_cast("date"), "created_at", "updated_at")
 
 
 def export_gender_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:

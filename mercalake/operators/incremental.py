@@ -55,13 +55,17 @@ def high_water_filter(source: DataFrame, mark, column: str = "updated_at", lookb
     return source.where(F.col(column) > bound)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                 order: Sequence[str | Column] | None = None) -> DataFrame:
     """Target rows whose key is not in the source, plus every source row.
 
     Keys compare by equality, so NULL keys never match and both sides keep them.
-    Nothing is deleted. The source must hold one row per key (see ``latest_per_key``).
+    Nothing is deleted. With ``order``, repeated source keys are resolved first (the
+    largest ``order`` wins); without it the source must hold one row per key.
     """
     keys = list(keys)
+    if order is not None:
+        source = latest_per_key(source, keys, order)
     kept = target.join(source.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 

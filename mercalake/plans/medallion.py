@@ -7,7 +7,7 @@ date.
 
 An incremental refresh keeps, per model, the driving table's rows strictly newer than
 the target's high-water mark (its largest ``updated_at``) and upserts them by the
-model's key. Only the driving table is watched, as in the original models: a renamed
+model's key. Only the driving table is watched, by design of the models: a renamed
 person does not reach gold rows of old orders until those orders change. Partitioned
 targets rewrite only the partitions the new rows touch, including the old partition of
 a row whose sale date moved; an emptied partition is dropped from the catalog.

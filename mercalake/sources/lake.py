@@ -76,6 +76,9 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as written last. Writes made by another session (a stream's micro-batch
+        runs in a clone of the session) are picked up by refreshing the cached file listing."""
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         df = self.spark.table(self.name(layer, table))
         return df.select(*columns) if columns else df
 

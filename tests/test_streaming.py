@@ -68,3 +68,33 @@ def test_dedup_keeps_every_event(spark):
     kept = spark.read.parquet(out)
     events = C.envelopes(read_source(spark, folder, "cdc_mensagens")).select("topico", "env.source.lsn").distinct()
     assert kept.select("topico", "lsn").distinct().count() == events.count()
+
+
+def _split_table(spark, folder, name, parts, column="created_at"):
+    """A table as ``parts`` files of consecutive ``column`` ranges, for a stream to read in order."""
+    out = run_folder(spark, f"split_{name}")
+    df = read_source(spark, folder, name)
+    bounds = df.agg(F.min(F.unix_micros(F.col(column).cast("timestamp"))),
+                    F.max(F.unix_micros(F.col(column).cast("timestamp")))).first()
+    width = (bounds[1] - bounds[0]) // parts + 1
+    part = F.floor((F.unix_micros(F.col(column).cast("timestamp")) - F.lit(bounds[0])) / F.lit(width))
+    for i in range(parts):
+        df.where(part == i).coalesce(1).write.parquet(os.path.join(out, f"part={i:02d}"))
+    return out, df.schema
+
+
+def test_orders_to_gold_converges_when_parts_arrive_late(spark):
+    from mercalake.streaming import orders_stream
+    folder = tables_dir("sf0.001")
+    lake = new_lake(spark, "gold_stream_test")
+    streams = {}
+    # Orders arrive in two files, items and audit rows in three: many parts land after their order.
+    for name, parts in (("pedidos", 2), ("itens_pedidos", 3), ("auditoria_pedidos", 3)):
+        path, schema = _split_table(spark, folder, name, parts)
+        streams[name] = _stream(spark, path, schema)
+    statics = {n: read_source(spark, folder, n) for n in ("pessoas", "produtos", "categorias")}
+    for q in orders_stream.start_orders_to_gold(spark, streams, lake, statics, f"{lake.root}/_checkpoints"):
+        q.awaitTermination()
+        assert q.exception() is None
+    got = lake.read("gold", "itens_by_person").select(*orders_stream.M.GOLD_COLUMNS)
+    assert_same(got, duck(folder).execute(orders_stream.STREAM_ORDERS_TO_GOLD_SQL).df())

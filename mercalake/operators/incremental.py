@@ -7,6 +7,7 @@ of the rows is reduced before the shuffle rather than sorted in one task.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,12 @@ def high_water_filter(source: DataFrame, mark, column: str = "updated_at", lookb
     if mark is None:
         bound = ntz(EPOCH_MARK)
     else:
-        bound = F.lit(mark - lookback if lookback else mark)
-        if source.schema[column].dataType.typeName() == "timestamp_ntz":
-            bound = bound.cast("timestamp_ntz")
+        value = mark - lookback if lookback else mark
+        if isinstance(value, datetime.datetime):
+            # Text keeps the wall time exact whatever the session and process time zones.
+            bound = F.lit(value.isoformat(sep=" ")).cast(source.schema[column].dataType)
+        else:
+            bound = F.lit(value)
     return source.where(F.col(column) > bound)
 
 

@@ -274,6 +274,16 @@ def bronze_order_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_order_items(read_sources(spark, tables_dir, ["itens_pedidos"])["itens_pedidos"])
 
 
+def bronze_categories_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze categories: id and description with the audit timestamps."""
+    return bronze_categories(read_sources(spark, tables_dir, ["categorias"])["categorias"])
+
+
+def bronze_order_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze audit rows: device, location cell and phone of each order, repeats kept."""
+    return bronze_order_audit(read_sources(spark, tables_dir, ["auditoria_pedidos"])["auditoria_pedidos"])
+
+
 def dim_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver people dimension with the sex code spelled out."""
     return dim_people(read_sources(spark, tables_dir, ["pessoas"])["pessoas"])
@@ -317,6 +327,12 @@ SELECT id_pedido, id_produto, COALESCE(qtde, 0)::INTEGER AS qtde, COALESCE(valor
 FROM itens_pedidos
 """
 
+BRONZE_CATEGORIES_SQL = "SELECT id, descricao, created_at, updated_at FROM categorias"
+
+BRONZE_ORDER_AUDIT_SQL = """
+SELECT id_pedido, dispositivo, geohash, telefone, created_at, updated_at FROM auditoria_pedidos
+"""
+
 DIM_PEOPLE_SQL = """
 SELECT id, nome,
        CASE WHEN sexo = 'M' THEN 'Masculino' WHEN sexo = 'F' THEN 'Feminino' ELSE 'Indefinido' END AS sexo,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.llm.word_index import count_terms, count_words, lower_ascii, postings, sent_if_small, split_words
+from mercalake.llm.word_index import count_terms, count_words, postings, sent_if_small, split_words
 from mercalake.session import run_folder
 from mercalake.sources.tables import read_source
 
@@ -27,7 +27,7 @@ def item_windows(benchmark: DataFrame, key: str = "item_id", text: str = "text",
 
     An item of fewer words is one window; an item without words, or NULL, has none.
     """
-    words = benchmark.select(F.col(key).cast("string").alias("item"), split_words(lower_ascii(F.col(text))).alias("words")).where(F.size("words") > 0)
+    words = benchmark.select(F.col(key).cast("string").alias("item"), F.array_remove(split_words(F.col(text)), "").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (words.select("item", "words", F.explode(starts).alias("at"))
             .select("item", F.slice("words", F.col("at"), F.lit(window_words)).alias("window"))
@@ -62,13 +62,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, folder: str, text:
     terms = windows.groupBy("term").agg(
         F.max("place").alias("before"), F.max(F.size("window") - 1 - F.col("place")).alias("after")).checkpoint()
     postings(documents, terms, text).write.parquet(f"{folder}/postings")
-    lists = spark.read.parquet(f"{folder}/postings").join(terms.select("term", "before"), "term")
+    found = spark.read.parquet(f"{folder}/postings").join(sent_if_small(windows), "term")
     # Where the window starts in the document, and in the words around the posting.
-    start, within = F.col("position") - F.col("place"), F.col("before") - F.col("place")
-    found = lists.join(sent_if_small(windows), "term")
+    start, within = F.col("position") - F.col("place"), F.col("ahead") - F.col("place")
     meets = F.col("term2").isNull() | (F.get("around", within + F.col("place2")) == F.col("term2"))
-    exact = F.coalesce(meets, F.lit(False)) & (within >= 0) & F.coalesce(
-        F.slice("around", F.greatest(within, F.lit(0)) + 1, F.size("window")) == F.col("window"), F.lit(False))
+    phrase = F.slice("around", F.greatest(within, F.lit(0)) + 1, F.size("window")) == F.col("window")
+    exact = (within >= 0) & F.coalesce(meets, F.lit(False)) & phrase
     near = F.coalesce(F.array_contains("around", F.col("term2")), F.lit(False))
     keys = [c for c in documents.columns if c != text]
     return (found.withColumn("exact", exact).where(F.col("exact") | near)

@@ -75,16 +75,19 @@ def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, t
     table = pattern_table(documents.sparkSession, patterns or known_patterns())
     placed = table.select("*", F.posexplode("words").alias("place", "term"))
     counts = count_terms(documents, placed.select("term").distinct().checkpoint(), text)
-    # A phrase is complete or absent, so its rarest word is enough, even one that no document has.
-    usable = F.filter("r", lambda w: F.col("phrase") | (w["n"] > 0))
+    # A pattern can only be found if enough of its words occur at all. A phrase is complete or
+    # absent, so its rarest word is enough.
+    known = F.filter("r", lambda w: w["n"] > 0)
+    least = F.when(F.col("phrase"), 1.0).otherwise(min_share)
     probes = (placed.join(counts, "term").groupBy("pattern", "label", "words", "key_at", "key_words", "phrase")
               .agg(F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("r"))
-              .withColumn("p", F.explode(F.slice(usable, F.lit(1), F.when(F.col("phrase"), 1).otherwise(LOOKED_UP))))
+              .where(F.size(known) >= least * F.size("r"))
+              .withColumn("p", F.explode(F.slice(known, F.lit(1), F.when(F.col("phrase"), 1).otherwise(LOOKED_UP))))
               .select("pattern", "label", "words", "key_at", "key_words", "phrase", "p.place", "p.term")).checkpoint()
     terms = probes.groupBy("term").agg(
         F.max("place").alias("before"), F.max(F.size("words") - 1 - F.col("place")).alias("after")).checkpoint()
-    near = postings(documents, terms, text).join(F.broadcast(terms.select("term", "before")), "term").join(sent_if_small(probes), "term")
-    lined_up = F.slice("around", F.col("before") - F.col("place") + 1, F.size("words"))
+    near = postings(documents, terms, text).join(sent_if_small(probes), "term").where("ahead >= place")
+    lined_up = F.slice("around", F.greatest(F.col("ahead") - F.col("place"), F.lit(0)) + 1, F.size("words"))
     key = lambda words: F.slice(words, F.col("key_at") + 1, F.col("key_words"))
     agree = F.size(F.filter(F.zip_with("lined_up", "words", lambda a, b: a.eqNullSafe(b)), lambda same: same))
     keys = [c for c in documents.columns if c != text]

@@ -13,28 +13,35 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of any characters beyond ASCII.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Up to this many rows (of one word and a few numbers) are sent to every executor; more are
 # joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def split_words(text: Column) -> Column:
-    """The words of a text in order, as written."""
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text in order and in lower case, with an empty string ahead of them if the text
+    starts between words, and one behind if it ends there."""
+    return F.split(lower_ascii(text), BETWEEN_WORDS)
 
 
-def count_words(text: Column) -> Column:
-    """Number of words; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+def words_ahead(words: Column) -> Column:
+    """1 if the split text has an empty string ahead of its words, else 0."""
+    return (F.get(words, F.lit(0)) == "").cast("int")
 
 
-def lower_ascii(text: Column) -> Column:
-    """A to Z in lower case, all other characters as they are."""
-    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase))
+def count_words(text: Column) -> Column:
+    """Number of words; 0 for NULL."""
+    words = split_words(text)
+    behind = ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
+    return F.coalesce(F.size(words) - words_ahead(words) - behind, F.lit(0)).cast("long")
 
 
 def sent_if_small(table: DataFrame) -> DataFrame:
@@ -44,22 +51,24 @@ def sent_if_small(table: DataFrame) -> DataFrame:
 
 def count_terms(documents: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """``term`` and ``n``, its occurrences in all documents, for the stored ``terms``; 0 if there are none."""
-    words = documents.select(F.explode(split_words(F.col(text))).alias("word"))
-    counts = words.select(lower_ascii(F.col("word")).alias("term")).join(sent_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("n"))
+    words = documents.select(F.explode(split_words(F.col(text))).alias("term"))
+    counts = words.join(sent_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("n"))
     return terms.join(counts, "term", "left").select("term", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def postings(documents: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """Every occurrence of the stored ``terms`` (``term``, ``before``, ``after``).
 
-    Returns the other columns of ``documents`` with ``term``, its ``position`` (from 0) and
-    ``around``: the words from ``before`` places ahead of it to ``after`` places behind, in lower
-    case, NULL where the document has none.
+    Returns the other columns of ``documents`` with ``term``, its ``position`` (from 0), ``around`` (the
+    words from ``before`` places ahead of it to ``after`` places behind, as far as the document has
+    them) and ``ahead``, how many of them come first.
     """
     keys = [c for c in documents.columns if c != text]
     words = documents.select(*keys, split_words(F.col(text)).alias("_words"))
-    placed = words.select(*keys, "_words", F.posexplode("_words").alias("position", "_word"))
-    found = placed.withColumn("term", lower_ascii(F.col("_word"))).join(sent_if_small(terms), "term")
-    around = F.transform(F.sequence(F.col("position") - F.col("before"), F.col("position") + F.col("after")),
-                         lambda at: F.when(at >= 0, lower_ascii(F.get("_words", at))))
-    return found.select(*keys, "term", "position", around.alias("around"))
+    placed = words.select(*keys, "_words", F.posexplode("_words").alias("_at", "term"))
+    found = placed.join(sent_if_small(terms), "term")
+    # Only these words leave the scan, not the array of the whole document with every posting.
+    first, at = words_ahead(F.col("_words")), F.col("_at")
+    ahead = F.least(F.col("before"), at - first)
+    around = F.slice("_words", at - ahead + 1, ahead + F.col("after") + 1)
+    return found.select(*keys, "term", (at - first).alias("position"), ahead.alias("ahead"), around.alias("around"))

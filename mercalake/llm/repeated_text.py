@@ -9,8 +9,9 @@ Sorting every position of a corpus would take many times its size. So each 100-b
 represented by the smallest 32-byte bucket inside it. Equal windows have the same one at the same
 place, and about 35 neighbouring windows share it. Such a run of windows is one row: Spark sorts
 the runs by bucket, then by the refined bucket of their whole text, then by place. A run whose text
-came earlier is removed whole. Only runs that differ although they share a bucket, as at the
-edges of a repeated passage, are compared window by window.
+came earlier is removed whole. Runs that differ although they share a bucket, as at the edges of a
+repeated passage, are compared window by window, but only if they also agree on the 34 bytes ahead
+of the common 32 or on the 34 behind: a common window of 100 bytes holds one or the other.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from mercalake.sources.tables import read_source
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 ANCHORS = WINDOW_BYTES - ANCHOR_BYTES + 1
+SIDE_BYTES = (WINDOW_BYTES - ANCHOR_BYTES) // 2
 # Texts are taken in slices of about this many bytes; neighbouring slices share a window less a byte.
 SLICE_BYTES = 1 << 22
 
@@ -68,9 +70,23 @@ def slices(text: bytes):
         yield at, text[at:at + SLICE_BYTES + WINDOW_BYTES - 1]
 
 
+def side_buckets(by_32: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> list[np.ndarray]:
+    """Buckets of the anchors with the bytes ahead and with those behind them, in 32 bits.
+
+    Where the text has too few bytes on a side, no common window lies there; the bucket is then
+    taken from the run's own text.
+    """
+    out = []
+    for first, second in ((anchor - SIDE_BYTES, anchor), (anchor, anchor + SIDE_BYTES)):
+        inside = (first >= 0) & (second < by_32.size)
+        pairs = np.stack((by_32[np.where(inside, first, 0)], by_32[np.where(inside, second, 0)]), axis=1).ravel()
+        out.append(np.where(inside, refined(pairs, 1)[::2], content).astype("u4"))
+    return out
+
+
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with the same smallest bucket: that bucket, the refined bucket of
-    the run's text, its first window and its number of windows."""
+    the run's text, its first window and number of windows, and the buckets of both sides."""
     out = []
     for at, part in slices(text):
         by_32, by_100 = buckets(part)
@@ -79,28 +95,29 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(first, smallest.size))
         # A run is under 200 bytes long, so its first and last windows cover it.
         ends = np.stack((by_100[first], by_100[first + count - 1] + count.astype("u8")), axis=1).ravel()
-        out.append((by_32[smallest[first]], refined(ends, 1)[::2], first + at, count))
-    return tuple(map(np.concatenate, zip(*out))) if out else tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8"))
+        content, anchor = refined(ends, 1)[::2], smallest[first]
+        out.append((by_32[anchor], content, first + at, count, *side_buckets(by_32, anchor, content)))
+    return tuple(map(np.concatenate, zip(*out))) if out else tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "u4", "u4"))
 
 
 # ``at`` holds a run's first window and, in its last byte, the number of windows.
-RUN = "bucket long, content long, doc long, twin int, at long"
+WINDOW = "content long, doc long, twin int, at long"
+RUN = WINDOW + ", bucket long, ahead int, behind int"
 COUNT_BITS = 8
 
 
 def _runs_of(batches):
     for batch in batches:
         for doc, twin, text in zip(*batch.columns):
-            bucket, content, first, count = window_runs((text.as_py() or "").encode())
+            bucket, content, first, count, *sides = window_runs((text.as_py() or "").encode())
             if first.size:
-                yield _table(bucket, content, doc, twin, first << COUNT_BITS | count)
+                yield _table(content, doc, twin, first << COUNT_BITS | count, bucket.view("i8"), *(side.view("i4") for side in sides))
 
 
-def _table(bucket, content, doc, twin, at):
+def _table(content, doc, twin, at, *more):
     same = lambda value: pa.repeat(value, at.size)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket.view("i8")), pa.array(content.view("i8")), same(doc), same(twin), pa.array(at)],
-        names=["bucket", "content", "doc", "twin", "at"])
+    columns = [pa.array(content.view("i8")), same(doc), same(twin), pa.array(at), *map(pa.array, more)]
+    return pa.RecordBatch.from_arrays(columns, names=["content", "doc", "twin", "at", "bucket", "ahead", "behind"][:len(columns)])
 
 
 def _windows_of(batches):
@@ -110,10 +127,8 @@ def _windows_of(batches):
             text = text.as_py().encode()
             for run in runs.as_py():
                 first, count = run >> COUNT_BITS, run & (1 << COUNT_BITS) - 1
-                by_32, by_100 = buckets(text[first:first + count + WINDOW_BYTES - 1])
-                # All windows of a run hold its smallest 32-byte bucket.
-                least = np.full(count, by_32[smallest_within(by_32, ANCHORS)[0]])
-                yield _table(least, by_100, doc, twin, np.arange(first, first + count) << COUNT_BITS | 1)
+                _, by_100 = buckets(text[first:first + count + WINDOW_BYTES - 1])
+                yield _table(by_100, doc, twin, np.arange(first, first + count) << COUNT_BITS | 1)
 
 
 def covered(length: int, runs: list[int]) -> np.ndarray:
@@ -131,15 +146,16 @@ def repeated_runs(named: DataFrame) -> DataFrame:
     """Runs of windows (``doc``, ``twin``, ``runs``) that occur earlier, for texts named by ``doc`` and ``twin``."""
     place = ("doc", "twin", "at")
     runs = map_batches(named, _runs_of, RUN).repartition("bucket")
-    earlier = F.row_number().over(Window.partitionBy("bucket", "content").orderBy(*place)) - 1
-    bucket = Window.partitionBy("bucket")
-    sorted_runs = (runs.withColumn("earlier", earlier)
-                   .withColumn("mixed", F.min("content").over(bucket) != F.max("content").over(bucket))
-                   .where("earlier > 0 or mixed").select(*place, "earlier").checkpoint())
-    # The first run of each text in a mixed bucket may still share single windows with others.
+    earlier = lambda *equal: F.row_number().over(Window.partitionBy(*equal).orderBy(*place)) - 1
+    several = lambda *columns: (lambda w: F.min("content").over(w) != F.max("content").over(w))(Window.partitionBy("bucket", *columns))
+    sorted_runs = (runs.withColumn("earlier", earlier("bucket", "content")).withColumn("mixed", several())
+                   .where("earlier > 0 or mixed")
+                   .withColumn("open", F.col("mixed") & several("ahead")).withColumn("open", F.col("open") | several("behind"))
+                   .where("earlier > 0 or open").select(*place, "earlier").checkpoint())
+    # The first run of each text may still share single windows with others.
     open_runs = sorted_runs.where("earlier = 0").groupBy("doc", "twin").agg(F.collect_list("at").alias("runs")).withColumnsRenamed({"doc": "_doc", "twin": "_twin"})
     texts = named.join(open_runs, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin"))).select("doc", "twin", "text", "runs")
-    windows = map_batches(texts, _windows_of, RUN).withColumn("earlier", earlier).where("earlier > 0")
+    windows = map_batches(texts, _windows_of, WINDOW).withColumn("earlier", earlier("content")).where("earlier > 0")
     return (sorted_runs.where("earlier > 0").select(*place).union(windows.select(*place))
             .groupBy("doc", "twin").agg(F.collect_list("at").alias("runs")))
 

@@ -93,9 +93,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     Ties on ``order`` are broken by all remaining columns so the pick is repeatable.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
     named = {c for c in order if isinstance(c, str)}
-    ordering = sort_key(*order, *[c for c in rest if c not in named])
-    row = F.struct(*[F.col(c) for c in rest])
-    pick = F.min_by(row, ordering) if earliest else F.max_by(row, ordering)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    # One struct both ranks the row and carries it; structs compare column by column, NULL lowest.
+    ranked = [(F.col(c) if isinstance(c, str) else c).alias(f"o{i}") for i, c in enumerate(order)]
+    pick = (F.min if earliest else F.max)(F.struct(*ranked, *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)]))
+    back = [F.col(f"_row.o{i}").alias(c) for i, c in enumerate(order) if isinstance(c, str) and c not in keys]
+    back += [F.col(f"_row.r{i}").alias(c) for i, c in enumerate(rest)]
+    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *back).select(*df.columns)

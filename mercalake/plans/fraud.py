@@ -27,7 +27,7 @@ from mercalake.functions.text import geohash_cell, normalized_device
 from mercalake.operators.incremental import latest_per_key, sort_key
 from mercalake.operators.sampling import top_k_per_group
 from mercalake.operators.sequence import previous_non_null, rows_before
-from mercalake.plans.medallion import bounded_broadcast, new_lake
+from mercalake.plans.medallion import new_lake
 from mercalake.sources.tables import read_source
 
 ALLOWED_STATES = ("SP", "MG", "RJ")
@@ -46,7 +46,7 @@ def audited_orders(pedidos: DataFrame, auditoria: DataFrame) -> DataFrame:
 
 def with_location(orders: DataFrame, celulas: DataFrame, allowed=ALLOWED_STATES) -> DataFrame:
     """Add ``uf`` (state of the cell, NULL when unlisted) and ``location`` (the location flag)."""
-    cells = bounded_broadcast(celulas.select(F.col("geohash").alias("cell"), "uf"))
+    cells = celulas.select(F.col("geohash").alias("cell"), "uf")
     located = orders.join(cells, "cell", "left")
     flag = F.col("geohash").isNotNull() & (F.col("uf").isNull() | ~F.col("uf").isin(list(allowed)))
     return located.withColumn("location", flag)

@@ -2,56 +2,50 @@
 
 Bronze copies the six OLTP tables with light typing (sale time cut to a date, missing
 amounts as zero). Silver holds the people and product dimensions and the order fact;
-gold joins them into items-by-person. The fact and gold tables are partitioned by sale
-date.
+gold joins them into items-by-person. Bronze orders, items and audit rows are stored by the
+day they were created, the fact and gold tables by sale date. Silver is built from bronze and
+gold from silver, so a refresh reads each shop table once.
 
 An incremental refresh keeps, per model, the driving table's rows strictly newer than
 the target's high-water mark (its largest ``updated_at``) and upserts them by the
 model's key. Only the driving table is watched, by design of the models: a renamed
 person does not reach gold rows of old orders until those orders change. Partitioned
 targets rewrite only the partitions the new rows touch, including the old partition of
-a row whose sale date moved; an emptied partition is dropped from the catalog.
+a row whose sale date moved; an emptied partition is dropped from the catalog. Columns that a
+source has gained are added to the stored table, where older rows hold NULL.
 
-Joins carry no hints except for bounded lookups: adaptive execution measures each side
-at run time, broadcasts what is small and splits skewed keys (a key account placing
-many orders, a best-selling product).
+Joins carry no hints: adaptive execution measures each side at run time, broadcasts what is
+small and splits skewed keys (a key account placing many orders, a best-selling product).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.operators.incremental import high_water_filter, latest_per_key, merge_upsert
+from mercalake.operators.incremental import high_water_filter, latest_per_key, merge_evolve_schema
 from mercalake.session import run_folder
 from mercalake.sources.lake import Lake
 from mercalake.sources.tables import OLTP_TABLES, read_sources
 
-_MAX_LOOKUP_ROWS = 1_000_000
-
 
 def _zero():
     return F.lit(0).cast("decimal(10,2)")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = _MAX_LOOKUP_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The count runs on a ``limit``, so it stops early for a large table, which then
-    joins by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Bronze
 
 def bronze_people(pessoas: DataFrame) -> DataFrame:
-    return pessoas.select("id", "nome", "sexo", F.col("dt_nasc").cast("date").alias("dt_nasc"),
-                          "created_at", "updated_at")
+    return pessoas.select("id", "nome", "sexo", *_birth_date(pessoas), "created_at", "updated_at")
+
+
+def _birth_date(people: DataFrame) -> list:
+    """The birth date as a date, for people tables that have one."""
+    return [F.col("dt_nasc").cast("date").alias("dt_nasc")] if "dt_nasc" in people.columns else []
 
 
 def bronze_categories(categorias: DataFrame) -> DataFrame:
@@ -91,13 +85,12 @@ def sex_label(sexo) -> F.Column:
 
 
 def dim_people(pessoas: DataFrame) -> DataFrame:
-    return pessoas.select("id", "nome", sex_label("sexo").alias("sexo"),
-                          F.col("dt_nasc").cast("date").alias("dt_nasc"), "created_at", "updated_at")
+    return pessoas.select("id", "nome", sex_label("sexo").alias("sexo"), *_birth_date(pessoas), "created_at", "updated_at")
 
 
 def dim_products(produtos: DataFrame, categorias: DataFrame) -> DataFrame:
     """Products with their category's description; products without a known category drop out."""
-    cats = bounded_broadcast(categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat_desc")))
+    cats = categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat_desc"))
     return produtos.join(cats, "id_categoria", "inner").select(
         "id", "cat_desc", "descricao", "created_at", "updated_at")
 
@@ -149,17 +142,25 @@ class Model:
     partition_by: tuple[str, ...] = ()
 
 
+CREATED_DAY = "created_day"
+
+
 def _bronze(name: str, fn, keys) -> Model:
     return Model("bronze", name, lambda t: fn(t[name]), name, tuple(keys))
 
 
+def _bronze_by_day(name: str, fn, keys) -> Model:
+    return Model("bronze", name, lambda t: fn(t[name]).withColumn(CREATED_DAY, F.to_date("created_at")),
+                 name, tuple(keys), (CREATED_DAY,))
+
+
 MODELS: tuple[Model, ...] = (
     _bronze("pessoas", bronze_people, ["id"]),
     _bronze("categorias", bronze_categories, ["id"]),
     _bronze("produtos", bronze_products, ["id"]),
-    _bronze("pedidos", bronze_orders, ["id"]),
-    _bronze("itens_pedidos", bronze_order_items, ["id_pedido", "id_produto"]),
-    _bronze("auditoria_pedidos", bronze_order_audit, ["id_pedido"]),
+    _bronze_by_day("pedidos", bronze_orders, ["id"]),
+    _bronze_by_day("itens_pedidos", bronze_order_items, ["id_pedido", "id_produto"]),
+    _bronze_by_day("auditoria_pedidos", bronze_order_audit, ["id_pedido"]),
     Model("silver", "dim_pessoas", lambda t: dim_people(t["pessoas"]), "pessoas", ("id",)),
     Model("silver", "dim_produtos", lambda t: dim_products(t["produtos"], t["categorias"]), "produtos", ("id",)),
     Model("silver", "fato_pedidos",
@@ -170,15 +171,16 @@ MODELS: tuple[Model, ...] = (
           "fato_pedidos", ("id_pedido", "id_pessoa", "id_produto", "dt_venda"), ("dt_venda",)),
 )
 
-# Tables each layer's models read: silver reads the OLTP sources, gold reads silver.
-_SILVER_INPUTS = ("dim_pessoas", "dim_produtos", "fato_pedidos")
+# What each layer is built from; bronze copies the shop's own tables.
+_BUILT_FROM = {"silver": ("bronze", OLTP_TABLES), "gold": ("silver", ("dim_pessoas", "dim_produtos", "fato_pedidos"))}
 
 
 def _inputs_for(model: Model, lake: Lake, sources: dict[str, DataFrame], mark) -> dict[str, DataFrame]:
-    if model.layer == "gold":
-        tables = {n: lake.read("silver", n) for n in _SILVER_INPUTS}
-    else:
+    if model.layer == "bronze":
         tables = dict(sources)
+    else:
+        layer, names = _BUILT_FROM[model.layer]
+        tables = {n: lake.read(layer, n) for n in names if lake.exists(layer, n)}
     if mark is not None:
         tables[model.driving] = high_water_filter(tables[model.driving], mark)
     return tables
@@ -187,35 +189,48 @@ def _inputs_for(model: Model, lake: Lake, sources: dict[str, DataFrame], mark) -
 def refresh_model(model: Model, lake: Lake, sources: dict[str, DataFrame]) -> str:
     """Build a model on first run, else upsert its new rows; returns what was done."""
     if not lake.exists(model.layer, model.name):
-        built = model.build(_inputs_for(model, lake, sources, None))
-        lake.replace(built, model.layer, model.name, model.partition_by)
+        lake.replace(model.build(_inputs_for(model, lake, sources, None)), model.layer, model.name, model.partition_by)
         return "built"
     target = lake.read(model.layer, model.name)
-    mark = target.agg(F.max("updated_at").alias("m")).first()["m"]
+    # A target without any time starts from the epoch, as an empty one does.
+    mark = target.agg(F.max("updated_at").alias("m")).first()["m"] or datetime.datetime(1970, 1, 1)
     fresh = model.build(_inputs_for(model, lake, sources, mark))
-    fresh = latest_per_key(fresh, model.keys, [c for c in ("updated_at", "created_at") if c in fresh.columns])
+    # The new rows are built once and then read several times.
+    fresh = latest_per_key(fresh, model.keys, [c for c in ("updated_at", "created_at") if c in fresh.columns]).checkpoint()
     if fresh.isEmpty():
         return "unchanged"
     if not model.partition_by:
-        lake.replace(merge_upsert(target, fresh, model.keys).select(*target.columns), model.layer, model.name)
+        lake.replace(merge_evolve_schema(target, fresh, model.keys), model.layer, model.name)
         return "merged"
-    _upsert_partitions(lake, model, target, fresh)
+    lake.add_columns(fresh, model.layer, model.name)
+    _upsert_partitions(lake, model, fresh)
     return "merged"
 
 
-def _upsert_partitions(lake: Lake, model: Model, target: DataFrame, fresh: DataFrame) -> None:
-    """Rewrite only the partitions touched by ``fresh``: its own and those its keys leave."""
-    keys, parts = list(model.keys), list(model.partition_by)
-    # Cut lineage: the target is read and rewritten in this job.
-    fresh = fresh.checkpoint(eager=True)
-    moved_from = target.join(fresh.select(*keys).distinct(), keys, "left_semi").select(*parts)
-    touched = fresh.select(*parts).union(moved_from).distinct().checkpoint(eager=True)
-    in_touched = target.join(touched, parts, "left_semi")
-    rewritten = merge_upsert(in_touched, fresh, keys).select(*target.columns).checkpoint(eager=True)
-    remaining = rewritten.select(*parts).distinct()
-    lake.overwrite_partitions(rewritten, model.layer, model.name)
-    emptied = touched.join(remaining, parts, "left_anti").collect()
-    lake.drop_partitions(model.layer, model.name, [r.asDict() for r in emptied])
+def _upsert_partitions(lake: Lake, model: Model, fresh: DataFrame) -> None:
+    """Rewrite only the partitions touched by ``fresh``: its own and those its keys leave.
+
+    The touched values (at most one for each day of the calendar) stand in the plan as literals, so
+    no other partition's files are read for the rewrite. Emptied partitions are dropped before
+    the new rows are written: after a stop in between, the next run finds the rows missing and
+    loads them again, where the other order could leave a moved row in both places.
+    """
+    target, (part,) = lake.read(model.layer, model.name), model.partition_by
+    # A row keeps its key when its day changes, so the day itself does not identify it.
+    replaced = [k for k in model.keys if k != part]
+    changed = fresh.select(*replaced).distinct()
+    moved_from = target.select(*replaced, part).join(changed, replaced, "left_semi")
+    days = lambda df: {r[0] for r in df.select(part).distinct().collect()}
+    arriving, leaving = days(fresh), days(moved_from)
+    touched = arriving | leaving
+    within = F.col(part).isin([d for d in touched if d is not None]) | (F.col(part).isNull() if None in touched else F.lit(False))
+    kept = target.where(within).join(changed, replaced, "left_anti")
+    emptied = leaving - arriving
+    if emptied:
+        emptied -= days(kept)
+    if emptied:
+        lake.drop_partitions(model.layer, model.name, [{part: d} for d in emptied])
+    lake.overwrite_partitions(kept.unionByName(fresh, allowMissingColumns=True), model.layer, model.name)
 
 
 def refresh(lake: Lake, sources: dict[str, DataFrame], models: Sequence[Model] = MODELS) -> dict[str, str]:
@@ -254,6 +269,56 @@ def medallion_incremental_refresh(spark: SparkSession, tables_dir: str, cut: str
     return lake.read("gold", "itens_by_person").select(*GOLD_COLUMNS)
 
 
+def people_gain_birth_dates(spark: SparkSession, tables_dir: str, cut: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Refresh the people models before and after the shop's table gains its birth date column.
+
+    The first refresh sees the people updated up to ``cut``, without birth dates; the second sees the
+    whole table. People stored by then keep NULL unless they were updated since. Returns
+    the stored people dimension.
+    """
+    lake, people = new_lake(spark, "new_column"), read_sources(spark, tables_dir, ["pessoas"])["pessoas"]
+    models = [m for m in MODELS if m.driving == "pessoas"]
+    refresh(lake, {"pessoas": people.where(F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz")).drop("dt_nasc")}, models)
+    refresh(lake, {"pessoas": people}, models)
+    return lake.read("silver", "dim_pessoas").select("id", "nome", "sexo", "dt_nasc", "created_at", "updated_at")
+
+
+def whole_orders(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Orders with their items and audit rows, all carrying the order's own time as ``updated_at``.
+
+    One item row is kept for each order and product and one audit row for each order.
+    """
+    orders = sources["pedidos"].withColumn("updated_at", F.coalesce("updated_at", "created_at"))
+    times = orders.select(F.col("id").alias("id_pedido"), "updated_at")
+    parts = {"itens_pedidos": ["id_pedido", "id_produto"], "auditoria_pedidos": ["id_pedido"]}
+    return {**sources, "pedidos": orders, **{
+        name: latest_per_key(sources[name].drop("updated_at"), keys, ["created_at"]).join(times, "id_pedido") for name, keys in parts.items()}}
+
+
+def compare_refreshes(spark: SparkSession, tables_dir: str,
+                      cuts: Sequence[str] = ("2024-01-01 00:00:00", "2025-01-01 00:00:00")) -> DataFrame:
+    """Gold after incremental refreshes beside gold after one full build, by sale date.
+
+    Whole orders arrive in the order of their times: up to each of ``cuts``, then all. Returns the rows
+    of either table and those that the other lacks, which should be none.
+    """
+    sources = {n: df.checkpoint() for n, df in whole_orders(read_sources(spark, tables_dir, OLTP_TABLES)).items()}
+    full, steps = new_lake(spark, "full"), new_lake(spark, "steps")
+    refresh(full, sources)
+    moving = ("pedidos", "itens_pedidos", "auditoria_pedidos")
+    for cut in cuts:
+        seen = F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz")
+        refresh(steps, {n: df.where(seen) if n in moving else df for n, df in sources.items()})
+    refresh(steps, sources)
+    marked = lambda lake, of_full: lake.read("gold", "itens_by_person").select(*GOLD_COLUMNS, F.lit(of_full).alias("sign"))
+    # A row that both tables hold equally often cancels out.
+    rows = marked(full, 1).union(marked(steps, -1)).groupBy(*GOLD_COLUMNS).agg(
+        F.count_if(F.col("sign") > 0).alias("f"), F.count_if(F.col("sign") < 0).alias("i"))
+    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    return rows.groupBy("dt_venda").agg(F.sum("f").alias("full_rows"), F.sum("i").alias("incremental_rows"),
+                                        more("f", "i").alias("only_full"), more("i", "f").alias("only_incremental"))
+
+
 def bronze_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze people: birth date as a date, audit timestamps kept, values unchanged."""
     return bronze_people(read_sources(spark, tables_dir, ["pessoas"])["pessoas"])

@@ -1,18 +1,20 @@
 """Layered lake tables: one catalog database per layer, Parquet files under a lake root.
 
-Tables are external catalog tables. Every full write goes to a fresh data folder and the
-table is then pointed at it, so a reader that already resolved the table keeps reading
-complete old files and new readers see the complete new ones; old files are left in
-place for a separate retention job. Partitioned tables track their partitions in the
-catalog: a dynamic overwrite replaces only the partitions present in its input, and an
-emptied partition is dropped from the catalog, which hides it from readers.
-
-Writes lay rows out with a range exchange over the partition and clustering columns, so
-one hot partition value is split over several tasks instead of landing in one.
+Tables are external catalog tables. A full write goes to a fresh data folder under a table of
+its own; only when it is complete does that table take the old one's name. A failed write
+leaves the old table as it was, and a reader that already resolved it keeps reading complete
+old files. Partitioned tables track their partitions in the catalog: an overwrite replaces only
+the partitions present in its input, and an emptied partition is dropped from the catalog,
+which hides it from readers.
+
+Rows of one partition value go to one task only while they fit: adaptive execution splits a
+large value over several tasks and merges small ones. With clustering columns a range exchange
+does the splitting, so that files hold disjoint ranges.
 """
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -33,16 +35,15 @@ def _sql_literal(value) -> str:
 
 
 def laid_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Rows arranged for a partitioned write: range-partitioned and sorted by the keys.
+    """Rows arranged for a partitioned write, with large partition values split over tasks.
 
-    Range partitioning samples the keys, so a partition value holding a large share of
-    the rows is cut into several tasks; each task then covers a contiguous key range
-    and writes few files. Without keys the DataFrame is returned unchanged.
+    With ``cluster_by`` rows are range-partitioned and sorted, so a value's files hold disjoint
+    ranges. Without keys the DataFrame is returned unchanged.
     """
-    keys = [*partition_by, *cluster_by]
-    if not keys:
-        return df
-    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    keys = [F.col(k) for k in (*partition_by, *cluster_by)]
+    if cluster_by:
+        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", *keys) if keys else df
 
 
 class Lake:
@@ -56,6 +57,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self.written: dict[str, datetime.datetime] = {}
 
     # names and places
     def database(self, layer: str) -> str:
@@ -91,33 +93,47 @@ class Lake:
                 cluster_by: Sequence[str] = ()) -> str:
         """Create or replace a table with ``df``; returns the new data folder.
 
-        The rows go to a fresh folder; the catalog entry is then re-created over it.
-        Dropping an external table removes only its catalog entry, so readers that
-        resolved the old table keep reading its complete files. The write registers the
-        partitions it creates, with no listing of the folder afterwards.
+        The rows go to a fresh folder under a name of their own, which registers the
+        partitions as they are written. The finished table then takes over the name.
         """
         self.ensure_layer(layer)
-        name = self.name(layer, table)
-        location = f"{self.folder(layer, table)}/data-{uuid.uuid4().hex[:12]}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        tag = uuid.uuid4().hex[:12]
+        location, fresh = f"{self.folder(layer, table)}/data-{tag}", self.name(layer, f"{table}_{tag}")
         writer = laid_out(df, partition_by, cluster_by).write.format("parquet").option("path", location)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+            # Later overwrites of this table replace only the partitions they hold.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.saveAsTable(fresh)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name(layer, table)}")
+        self.written[location] = datetime.datetime.now()
         return location
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, cluster_by: Sequence[str] = ()) -> None:
         """Replace exactly the partitions present in ``df``; others are kept."""
         name = self.name(layer, table)
         parts = self.partition_columns(layer, table)
-        target_cols = self.spark.table(name).columns
-        ordered = laid_out(df.select(*target_cols), parts, cluster_by)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            ordered.write.insertInto(name, overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        laid_out(df.select(*self.spark.table(name).columns), parts, cluster_by).write.insertInto(name, overwrite=True)
+
+    def location(self, layer: str, table: str) -> str:
+        """The data folder that the table points to."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def remove_replaced(self, keep: datetime.timedelta, now: datetime.datetime | None = None) -> list[str]:
+        """Delete data folders that this lake object wrote, that no table points to any more, and
+        that were written more than ``keep`` before ``now``; returns them. Others are never touched."""
+        in_use = set()
+        for layer in {location[len(self.root) + 1:].split("/")[0] for location in self.written}:
+            for t in self.spark.catalog.listTables(self.database(layer)):
+                in_use.add(self.location(layer, t.name).rstrip("/").rpartition("/")[2])
+        old = [f for f, at in self.written.items()
+               if at < (now or datetime.datetime.now()) - keep and f.rpartition("/")[2] not in in_use]
+        for folder in old:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self.written[folder]
+        return old
 
     def drop_partitions(self, layer: str, table: str, specs: Iterable[dict]) -> None:
         """Drop partitions from the catalog, hiding them from readers (files are kept)."""
@@ -126,14 +142,20 @@ class Lake:
             inner = ", ".join(f"{_quote(k)} = {_sql_literal(v)}" for k, v in spec.items())
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({inner})")
 
+    def add_columns(self, df: DataFrame, layer: str, table: str) -> None:
+        """Widen the table by the columns of ``df`` that it lacks; its present rows hold NULL there."""
+        known = set(self.spark.table(self.name(layer, table)).columns)
+        new = [f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema if f.name not in known]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({', '.join(new)})")
+
     def append(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
         """Append rows; creates the table on first use."""
         if not self.exists(layer, table):
             self.replace(df, layer, table, partition_by)
             return
-        name = self.name(layer, table)
-        target_cols = self.spark.table(name).columns
-        df.select(*target_cols).write.insertInto(name, overwrite=False)
+        name, parts = self.name(layer, table), self.partition_columns(layer, table)
+        laid_out(df.select(*self.spark.table(name).columns), parts).write.insertInto(name, overwrite=False)
 
     def listed_partitions(self, layer: str, table: str) -> DataFrame:
         """The partitions the catalog lists for a table, one row per partition."""

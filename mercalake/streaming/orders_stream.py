@@ -27,7 +27,6 @@ from mercalake.functions.text import geohash_cell, normalized_device
 from mercalake.operators.incremental import latest_per_key, sort_key
 from mercalake.plans import medallion as M
 from mercalake.plans.fraud import ALLOWED_STATES
-from mercalake.plans.medallion import bounded_broadcast
 from mercalake.sources.tables import read_source, stream_source
 
 GOLD_KEY = ("id_pedido", "id_produto")
@@ -144,7 +143,7 @@ def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> Data
 
     audit_rows = latest_per_key(audit.select("id_pedido", "created_at", "dispositivo", "geohash", "telefone", "updated_at"),
                                 ["id_pedido"], ["created_at", "dispositivo"], earliest=True)
-    cells = bounded_broadcast(celulas.select(F.col("geohash").alias("cell"), "uf"))
+    cells = celulas.select(F.col("geohash").alias("cell"), "uf")
     rows = orders.select(F.col("id").alias("id_pedido"), "id_pessoa", "dt_venda") \
         .join(audit_rows.select("id_pedido", "dispositivo", "geohash"), "id_pedido") \
         .withColumn("device", normalized_device("dispositivo")).withColumn("cell", geohash_cell("geohash")) \

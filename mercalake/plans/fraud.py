@@ -99,9 +99,8 @@ def fraud_rate_by_state(labels: DataFrame) -> DataFrame:
 
 def fraud_examples(labelled: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` flagged orders of each rule by sale time then id."""
-    loc = labelled.where("location").withColumn("rule", F.lit("location"))
-    dev = labelled.where("device_flag").withColumn("rule", F.lit("device"))
-    both = loc.unionByName(dev)
+    fired = F.array(F.when(F.col("location"), F.lit("location")), F.when(F.col("device_flag"), F.lit("device")))
+    both = labelled.withColumn("rule", F.explode(F.array_compact(fired)))
     ranked = top_k_per_group(both, "rule", k, [F.col("dt_venda").asc(), F.col("id_pedido").asc()])
     return ranked.select("rule", "rank", "id_pedido", "id_pessoa", "dt_venda", "dispositivo", "geohash")
 
@@ -214,7 +213,10 @@ def fraud_training_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_fraud_classifier(fraud_training_set_query(spark, tables_dir))
+    """Score every order with a model trained on most of them; the training set is stored once."""
+    lake = new_lake(spark, "classifier")
+    lake.replace(fraud_training_set_query(spark, tables_dir), "gold", "fraude_treino")
+    return train_fraud_classifier(lake.read("gold", "fraude_treino"))
 
 
 # Reference SQL (DuckDB, tables as views under their names).

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercalake.functions.dates import utc_date_of_millis
@@ -92,7 +92,8 @@ def start_apply_people(spark: SparkSession, messages: DataFrame, lake, checkpoin
     """Keep ``silver.pessoas_cdc`` current from the change stream, one upsert per micro-batch.
 
     The state is partitioned by a hash bucket of the id; a batch rewrites only the
-    buckets its keys fall in. Each key keeps its last lsn and a deleted marker.
+    buckets its keys fall in. ``buckets`` bounds the number of parallel writers, so it should grow
+    with the table. Each key keeps its last lsn and a deleted marker.
     """
     trigger = trigger or {"availableNow": True}
 
@@ -105,10 +106,11 @@ def start_apply_people(spark: SparkSession, messages: DataFrame, lake, checkpoin
             lake.replace(merge_state(None, changes.drop("bucket")).withColumn(
                 "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))), "silver", "pessoas_cdc", ("bucket",))
             return
-        touched = changes.select("bucket").distinct()
-        current = lake.read("silver", "pessoas_cdc").join(touched, "bucket", "left_semi")
+        # At most ``buckets`` numbers; as literals they keep other buckets' files from being read.
+        touched = [r[0] for r in changes.select("bucket").distinct().collect()]
+        current = lake.read("silver", "pessoas_cdc").where(F.col("bucket").isin(touched))
         merged = merge_state(current, changes).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        lake.overwrite_partitions(merged.checkpoint(eager=True), "silver", "pessoas_cdc")
+        lake.overwrite_partitions(merged, "silver", "pessoas_cdc")
 
     return (messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
@@ -122,17 +124,29 @@ def current_people(lake) -> DataFrame:
 
 # Redelivery removal
 
-def dedup_stream(messages: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Drop copies of an event (topic, lsn) arriving within ``delay`` of an earlier copy.
+COPY_COLUMNS = ("topico", "lsn", "particao", "deslocamento", "recebido_em")
 
-    The watermark on arrival time bounds the state: keys older than the delay are
-    discarded, so a copy arriving later than that may appear again.
+
+def start_copies(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Land the identity and arrival time of every parsed message, each exactly once.
+
+    The stream holds no state of its own: nothing can expire too early or be dropped as late.
+    """
+    rows = C.envelopes(messages).withColumn("lsn", F.col("env.source.lsn")).select(*COPY_COLUMNS)
+    return (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def without_redeliveries(copies: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Drop each copy of an event (topic, lsn) that arrived within ``delay`` after another copy of it.
+
+    A copy is compared with the one that arrived just before it, dropped or not, whatever the order in
+    which the stream saw them. The first copy of an event always stays.
     """
-    env = C.envelopes(messages)
-    rows = env.select("topico", F.col("env.source.lsn").alias("lsn"), "deslocamento", "recebido_em",
-                      F.timestamp_millis("recebido_em").alias("_arrived"))
-    return rows.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["topico", "lsn"]) \
-        .select("topico", "lsn", "deslocamento", "recebido_em")
+    before = F.lag("recebido_em").over(Window.partitionBy("topico", "lsn").orderBy("recebido_em", "particao", "deslocamento"))
+    millis = F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {delay})")
+    return copies.withColumn("_before", before).where(
+        F.col("_before").isNull() | (F.col("recebido_em") - F.col("_before") > millis)).select("topico", "lsn", "deslocamento", "recebido_em")
 
 
 # Entry functions
@@ -163,12 +177,10 @@ def cdc_apply_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_stream_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the change stream's copies and return those that are not redeliveries."""
     root = run_folder(spark, "dedup")
-    q = (dedup_stream(stream_source(spark, tables_dir, "cdc_mensagens")).writeStream.format("parquet")
-         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/_checkpoints")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(f"{root}/out")
+    _run(start_copies(stream_source(spark, tables_dir, "cdc_mensagens"), f"{root}/copies", f"{root}/_checkpoints"))
+    return without_redeliveries(spark.read.parquet(f"{root}/copies"))
 
 
 # Reference SQL (DuckDB) for the people table kept from the stream: the batch answer.

@@ -1,16 +1,16 @@
 """Orders, items and audit rows carried through bronze and silver to gold as they stream in,
 and fraud flags raised per order in near real time.
 
-Gold is keyed by (order, product). Each micro-batch appends its rows to bronze and
-recomputes the gold rows of every order it touches from all bronze rows of those orders,
-so an item or audit row that arrives after its order still reaches gold, and a replayed
-batch recomputes the same rows. Gold is partitioned by a hash bucket of the order id and
-a batch rewrites only the buckets of the orders it touches.
-
-The fraud flags keep one small state per person (last device and the position of the
-order it came from) with ``applyInPandasWithState``; orders of a person are processed in
-(sale time, id) order within a batch, and an order older than the person's state is
-reported as late and leaves the state unchanged.
+Gold is keyed by (order, product). Each micro-batch adds its rows to bronze and recomputes the gold
+rows of every order it touches from all bronze rows of those orders, so an item or audit row that
+arrives after its order still reaches gold. Bronze keeps each batch in a partition of its own, so a
+batch that runs again after a crash replaces its rows. Bronze and gold are also split by a hash bucket
+of the order id; a batch reads and rewrites only the buckets of the orders it touches.
+
+The fraud flags keep one small state per person (last device and the position of the order it came
+from) with ``applyInPandasWithState`` and flag an order as soon as it arrives. An order older than the
+person's state is reported as late and leaves the state unchanged. ``settled_flags`` then judges the
+orders of people with late orders anew, so that the flags equal those of the batch rules.
 """
 
 from __future__ import annotations
@@ -19,28 +19,34 @@ import threading
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mercalake.functions.text import geohash_cell, normalized_device
 from mercalake.operators.incremental import latest_per_key, sort_key
 from mercalake.plans import medallion as M
-from mercalake.plans.fraud import ALLOWED_STATES
+from mercalake.plans.fraud import ALLOWED_STATES, with_device_change
+from mercalake.session import run_folder
 from mercalake.sources.tables import read_source, stream_source
 
 GOLD_KEY = ("id_pedido", "id_produto")
 BRONZE_FOR = {"pedidos": "pedidos", "itens_pedidos": "itens_pedidos", "auditoria_pedidos": "auditoria_pedidos"}
 
 
-def gold_for_orders(lake, order_ids: DataFrame, people: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Gold rows of the given orders, from all their bronze rows."""
+def order_bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
+
+
+def gold_for_orders(lake, order_ids: DataFrame, hit: list[int], people: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Gold rows of the given orders, from all their bronze rows; the orders lie in the buckets ``hit``."""
     ids = order_ids.select("id_pedido").distinct()
-    orders = lake.read("bronze", "pedidos").withColumnRenamed("id", "id_pedido").join(ids, "id_pedido", "left_semi")
+    bronze = lambda name: lake.read("bronze", name).where(F.col("bucket").isin(hit)).drop("bucket", "batch")
+    orders = bronze("pedidos").withColumnRenamed("id", "id_pedido").join(ids, "id_pedido", "left_semi")
     orders = latest_per_key(orders, ["id_pedido"], ["updated_at", "created_at"])
-    items = lake.read("bronze", "itens_pedidos").join(ids, "id_pedido", "left_semi")
+    items = bronze("itens_pedidos").join(ids, "id_pedido", "left_semi")
     items = latest_per_key(items, list(GOLD_KEY), ["created_at", "valor_total"])
-    audit = _latest_audit(lake.read("bronze", "auditoria_pedidos").join(ids, "id_pedido", "left_semi"))
+    audit = _latest_audit(bronze("auditoria_pedidos").join(ids, "id_pedido", "left_semi"))
     fact = orders.select("id_pedido", "id_pessoa", F.col("dt_venda").cast("date").alias("dt_venda"), "updated_at") \
         .join(items.select("id_pedido", "id_produto", F.coalesce("valor_total", F.lit(0).cast("decimal(10,2)")).alias("total")),
               "id_pedido") \
@@ -65,7 +71,10 @@ def _latest_audit(audit: DataFrame) -> DataFrame:
 
 def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lake, statics: dict[str, DataFrame],
                          checkpoint_root: str, buckets: int = 16, trigger: dict | None = None) -> list:
-    """One query per source stream; each appends to bronze and upserts the touched orders into gold.
+    """One query per source stream; each adds to bronze and upserts the touched orders into gold.
+
+    ``buckets`` bounds the number of parallel writers and the share of gold that a small batch
+    rewrites, so it should grow with the table. It must stay the same when the stream restarts.
 
     Gold has a single writer: the three queries run side by side, and their batch
     functions (which run in this driver process) take turns through one lock.
@@ -78,30 +87,31 @@ def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lak
 
         def apply(batch: DataFrame, batch_id: int, name=name, key=key) -> None:
             with gold_writer:
-                upsert(batch, name, key)
+                upsert(batch, batch_id, name, key)
 
-        def upsert(batch: DataFrame, name: str, key: str) -> None:
-            rows = batch.checkpoint(eager=True)
+        def upsert(batch: DataFrame, batch_id: int, name: str, key: str) -> None:
+            rows = batch.select("*", order_bucket(key, buckets), F.lit(batch_id).alias("batch")).checkpoint()
             if rows.isEmpty():
                 return
-            lake.append(rows, "bronze", name)
-            for other in BRONZE_FOR:
-                if not lake.exists("bronze", other):
-                    return
+            if lake.exists("bronze", name):
+                lake.overwrite_partitions(rows, "bronze", name)
+            else:
+                lake.replace(rows, "bronze", name, ("batch", "bucket"))
+            if not all(lake.exists("bronze", other) for other in BRONZE_FOR):
+                return
             touched = rows.select(F.col(key).alias("id_pedido")).distinct()
-            fresh = gold_for_orders(lake, touched, statics["pessoas"], statics["produtos"], statics["categorias"]) \
-                .withColumn("bucket", F.pmod(F.xxhash64("id_pedido"), F.lit(buckets)))
-            fresh = fresh.checkpoint(eager=True)
+            # At most ``buckets`` numbers; as literals they keep other buckets' files from being read.
+            hit = [r[0] for r in rows.select("bucket").distinct().collect()]
+            fresh = gold_for_orders(lake, touched, hit, statics["pessoas"], statics["produtos"], statics["categorias"]) \
+                .select("*", order_bucket("id_pedido", buckets))
             if not lake.exists("gold", "itens_by_person"):
                 lake.replace(fresh, "gold", "itens_by_person", ("bucket",))
                 return
-            buckets_hit = touched.select(F.pmod(F.xxhash64("id_pedido"), F.lit(buckets)).alias("bucket")).distinct()
-            current = lake.read("gold", "itens_by_person").join(buckets_hit, "bucket", "left_semi")
-            kept = current.join(touched, "id_pedido", "left_anti")
-            merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
+            kept = lake.read("gold", "itens_by_person").where(F.col("bucket").isin(hit)).join(touched, "id_pedido", "left_anti")
+            merged = kept.unionByName(fresh).checkpoint()
             lake.overwrite_partitions(merged, "gold", "itens_by_person")
-            emptied = buckets_hit.join(merged.select("bucket").distinct(), "bucket", "left_anti").collect()
-            lake.drop_partitions("gold", "itens_by_person", [{"bucket": r[0]} for r in emptied])
+            left = {r[0] for r in merged.select("bucket").distinct().collect()}
+            lake.drop_partitions("gold", "itens_by_person", [{"bucket": b} for b in hit if b not in left])
 
         queries.append(stream.writeStream.foreachBatch(apply)
                        .option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(**trigger).start())
@@ -110,7 +120,7 @@ def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lak
 
 # Near-real-time fraud flags
 
-FLAG_SCHEMA = ("id_pedido long, id_pessoa long, dt_venda timestamp_ntz, uf string, location boolean, "
+FLAG_SCHEMA = ("id_pedido long, id_pessoa long, dt_venda timestamp_ntz, uf string, location boolean, device string, "
                "device_change boolean, late boolean")
 STATE_SCHEMA = "device string, dt_venda timestamp_ntz, id_pedido long"
 
@@ -122,24 +132,25 @@ def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> Data
     by value, with nothing to import there but pandas.
     """
     def flag_person(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Flag one person's orders of a batch in (sale time, id) order against the last device."""
-        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(["dt_venda", "id_pedido"], kind="mergesort")
-        last_device, last_at, last_id = (state.get if state.exists else (None, None, None))
-        flags, late = [], []
-        for row in frame.itertuples(index=False):
-            device = row.device if isinstance(row.device, str) else None
-            is_late = last_at is not None and (row.dt_venda, row.id_pedido) < (last_at, last_id)
-            flags.append(device is not None and last_device is not None and device != last_device)
-            late.append(bool(is_late))
-            if not is_late:
-                last_at, last_id = row.dt_venda, row.id_pedido
-                if device is not None:
-                    last_device = device
-        state.update((last_device, last_at, last_id))
-        out = frame[["id_pedido", "id_pessoa", "dt_venda", "uf", "location"]].copy()
-        out["device_change"] = flags
-        out["late"] = late
-        yield out
+        """Flag one person's orders against the last device, one Arrow batch at a time."""
+        device, at, order = state.get if state.exists else (None, None, None)
+        for pdf in pdfs:
+            pdf = pdf.sort_values(["dt_venda", "id_pedido"], ignore_index=True)
+            late = pd.Series(False, pdf.index) if at is None else (
+                (pdf.dt_venda < at) | ((pdf.dt_venda == at) & (pdf.id_pedido < order)))
+            on_time = pdf[~late]
+            before = on_time.device.ffill().shift().reindex(pdf.index)
+            # Late orders, and the first ones, are held against the device in the state.
+            before = before.where(before.notna(), device)
+            out = pdf[["id_pedido", "id_pessoa", "dt_venda", "uf", "location", "device"]].copy()
+            out["device_change"] = pdf.device.notna() & before.notna() & (pdf.device != before)
+            out["late"] = late
+            if len(on_time):
+                at, order = on_time.dt_venda.iloc[-1].to_pydatetime(), int(on_time.id_pedido.iloc[-1])
+                used = on_time.device.dropna()
+                device = used.iloc[-1] if len(used) else device
+            yield out
+        state.update((device, at, order))
 
     audit_rows = latest_per_key(audit.select("id_pedido", "created_at", "dispositivo", "geohash", "telefone", "updated_at"),
                                 ["id_pedido"], ["created_at", "dispositivo"], earliest=True)
@@ -154,6 +165,20 @@ def flag_stream(orders: DataFrame, audit: DataFrame, celulas: DataFrame) -> Data
             flag_person, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def settled_flags(flags: DataFrame) -> DataFrame:
+    """The streamed flags, with the device rule applied anew where orders arrived out of order.
+
+    A late order may change its own flag and that of the person's next order. Only people with late
+    orders are looked at again; the rule splits a person's history by day, so a key account with a
+    large share of all orders does not land in one task.
+    """
+    hurried = flags.where("late").select("id_pessoa").distinct()
+    again = with_device_change(flags.join(hurried, "id_pessoa", "left_semi").drop("device_change")
+                               .withColumn("sale_day", F.col("dt_venda").cast("date")))
+    columns = [c for c in flags.columns if c != "device"]
+    return flags.join(hurried, "id_pessoa", "left_anti").select(*columns).union(again.select(*columns))
+
+
 # Entry functions
 
 def stream_orders_to_gold_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +193,7 @@ def stream_orders_to_gold_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_fraud_flags_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from mercalake.session import run_folder
+    """Flag orders as they stream in, then settle the flags of people whose orders came out of order."""
     root = run_folder(spark, "stream_fraud")
     flags = flag_stream(stream_source(spark, tables_dir, "pedidos"), read_source(spark, tables_dir, "auditoria_pedidos"),
                         read_source(spark, tables_dir, "celulas"))
@@ -177,7 +202,7 @@ def stream_fraud_flags_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(f"{root}/flags")
+    return settled_flags(spark.read.parquet(f"{root}/flags"))
 
 
 # Reference SQL (DuckDB): the batch answer the streams converge to.

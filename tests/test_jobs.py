@@ -1,9 +1,11 @@
 """Job-level laws: reruns change nothing, layouts hold, reprocessing is idempotent."""
 
+import datetime
 import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -75,3 +77,62 @@ def test_export_has_one_header_and_quotes(spark):
     lines = [r.line for r in export_people_delimited_query(spark, tables_dir("odd")).collect()]
     assert lines.count("id;nome;sexo;dt_nasc;created_at;updated_at") == 1
     assert len(lines) == read_source(spark, tables_dir("odd"), "pessoas").count() + 1
+
+
+def _files(table):
+    return {f.split("/")[-2]: f for f in sorted(table.inputFiles())}
+
+
+def test_incremental_refresh_rewrites_only_touched_partitions_and_moves_orders(spark):
+    lake = new_lake(spark, "touch")
+    sources = {n: df.checkpoint() for n, df in read_sources(spark, tables_dir("sf0.001"), OLTP_TABLES).items()}
+    medallion.refresh(lake, sources)
+    before = {t: _files(lake.read(*t)) for t in (("bronze", "pedidos"), ("silver", "fato_pedidos"), ("gold", "itens_by_person"))}
+    known = {r[0] for r in lake.read("gold", "itens_by_person").select("id_pedido").distinct().collect()}
+    order = sources["pedidos"].where(F.col("id").isin(known)).orderBy("id").first()
+    # One order turns out to be sold on another day, far from all others.
+    later = F.lit("2030-01-01").cast("timestamp_ntz")
+    moved = sources["pedidos"].withColumns({
+        c: F.when(F.col("id") == order.id, later).otherwise(F.col(c)) for c in ("dt_venda", "updated_at")})
+    result = medallion.refresh(lake, {**sources, "pedidos": moved})
+    assert {n for n, done in result.items() if done == "merged"} == {"bronze.pedidos", "silver.fato_pedidos", "gold.itens_by_person"}
+    for table, files in before.items():
+        now = _files(lake.read(*table))
+        assert sum(now.get(part) != f for part, f in files.items()) <= 1
+    days = lake.read("gold", "itens_by_person").where(F.col("id_pedido") == order.id).select("dt_venda").distinct().collect()
+    assert [str(d[0]) for d in days] == ["2030-01-01"]
+    assert set(medallion.refresh(lake, {**sources, "pedidos": moved}).values()) == {"unchanged"}
+
+
+def test_incremental_refreshes_end_where_a_full_build_does(spark):
+    totals = medallion.compare_refreshes(spark, tables_dir("sf0.001")).agg(*map(F.sum, ("full_rows", "only_full", "only_incremental"))).first()
+    assert totals[0] > 1000 and totals[1:] == (0, 0)
+
+
+def test_a_failed_write_leaves_the_old_table(spark):
+    lake = new_lake(spark, "failing")
+    lake.replace(spark.range(10), "silver", "t")
+    with pytest.raises(Exception, match="stop here"):
+        lake.replace(spark.range(10).select(F.raise_error(F.lit("stop here")).cast("long").alias("id")), "silver", "t")
+    assert lake.read("silver", "t").count() == 10
+
+
+def test_replaced_data_is_removed_after_its_time_and_current_data_never(spark):
+    lake, now = new_lake(spark, "retention"), datetime.datetime.now()
+    old, current = (lake.replace(spark.range(n), "silver", "t") for n in (3, 5))
+    assert lake.remove_replaced(datetime.timedelta(days=7), now) == []
+    assert lake.remove_replaced(datetime.timedelta(days=7), now + datetime.timedelta(days=8)) == [old]
+    assert not os.path.exists(old.removeprefix("file:")) and lake.read("silver", "t").count() == 5
+
+
+def test_a_partition_value_with_most_rows_is_written_by_several_tasks(spark):
+    lake, size = new_lake(spark, "hot_value"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(300_000).select(F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id") % 5).alias("p"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        lake.replace(rows, "silver", "t", ("p",))
+    finally:
+        spark.conf.set(size, before)
+    files = [f for f in lake.read("silver", "t").inputFiles() if "/p=1/" in f]
+    assert len(files) >= 4 and lake.read("silver", "t").count() == 300_000

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mercalake.functions.dates import epoch_micros_to_timestamp, exact_age, utc_date_of_millis
@@ -14,6 +15,7 @@ from mercalake.operators.keys import dense_numbering, new_surrogate_keys
 from mercalake.operators.quality import key_violations, quality_gate, sparse_days
 from mercalake.operators.sampling import sample_n
 from mercalake.operators.sequence import next_non_null, previous_non_null, previous_row, rows_before
+from mercalake.session import run_folder
 from mercalake.sources.delimited import delimited_scan, write_delimited
 
 
@@ -227,3 +229,13 @@ def test_delimited_round_trip_keeps_padding_empty_and_null(spark, tmp_path):
     write_delimited(df, path)
     back = delimited_scan(spark, path, ["id", "nome", "a", "b"]).select(F.col("id").cast("long"), "nome", "a", "b")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_numbering_is_exact_for_many_wide_rows_once_written(spark):
+    n, out = 1_000_000, run_folder(spark, "numbered")
+    wide = spark.range(n).select((F.col("id") * 7919 % 1_000_003).alias("id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("text"))
+    dense_numbering(wide, "id", "sk").write.parquet(out)
+    found = spark.read.parquet(out)
+    lag = F.lag("id").over(Window.partitionBy(F.floor(F.col("sk") / 1000)).orderBy("sk"))
+    assert found.agg(F.count("*"), F.countDistinct("sk"), F.min("sk"), F.max("sk")).first() == (n, n, 1, n)
+    assert found.withColumn("before", lag).where("before >= id").isEmpty()

@@ -1,7 +1,9 @@
 """Streams against their batch answers, across micro-batch splits and restarts."""
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -10,7 +12,8 @@ from mercalake.operators import cdc as C
 from mercalake.plans.medallion import new_lake
 from mercalake.session import run_folder
 from mercalake.sources.tables import read_source
-from mercalake.streaming import cdc_stream
+from mercalake.plans import fraud
+from mercalake.streaming import cdc_stream, orders_stream
 
 
 def _split_messages(spark, folder, parts, which=None, out=None):
@@ -57,17 +60,38 @@ def test_apply_people_is_idempotent_when_a_batch_is_replayed(spark):
     assert once.where(~F.col("deleted")).count() == batch.count()
 
 
-def test_dedup_keeps_every_event(spark):
-    folder = tables_dir("odd")
-    out = run_folder(spark, "dedup_test")
-    q = (cdc_stream.dedup_stream(_stream(spark, _split_messages(spark, folder, 3)[0],
-                                         read_source(spark, folder, "cdc_mensagens").schema))
-         .writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_cp")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    kept = spark.read.parquet(out)
-    events = C.envelopes(read_source(spark, folder, "cdc_mensagens")).select("topico", "env.source.lsn").distinct()
-    assert kept.select("topico", "lsn").distinct().count() == events.count()
+@pytest.mark.parametrize("parts", [1, 5])
+def test_redelivery_removal_keeps_both_laws(spark, parts):
+    folder, out = tables_dir("odd"), run_folder(spark, "dedup_test")
+    messages = read_source(spark, folder, "cdc_mensagens")
+    # Files hold arrivals in no order of time.
+    source = run_folder(spark, "shuffled")
+    for i in range(parts):
+        messages.where(F.pmod(F.xxhash64("deslocamento"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{source}/part={i:02d}")
+    for _ in range(2):  # the second run resumes and finds nothing new
+        q = cdc_stream.start_copies(_stream(spark, source, messages.schema), out, f"{out}_progress")
+        q.awaitTermination()
+        assert q.exception() is None
+    copies = spark.read.parquet(out)
+    arrivals = {}
+    for r in copies.collect():
+        arrivals.setdefault((r.topico, r.lsn), []).append(r.recebido_em)
+    kept = {}
+    for r in cdc_stream.without_redeliveries(copies).collect():
+        kept.setdefault((r.topico, r.lsn), []).append(r.recebido_em)
+    assert copies.count() == C.envelopes(messages).count() and kept.keys() == arrivals.keys()
+    hours = 2 * 3600 * 1000
+    for event, times in kept.items():
+        assert len(set(times)) == len(times)
+        for t in times:
+            assert not any(t - hours <= other < t for other in arrivals[event])
+
+
+def test_redelivery_is_judged_by_the_copy_just_before(spark):
+    # Made-up arrivals 90 minutes apart: each follows the one before within the delay.
+    rows = [("t", 1, 0, n, n * 90 * 60_000) for n in range(4)] + [("t", 1, 0, 9, 20 * 3_600_000)]
+    copies = spark.createDataFrame(rows, "topico string, lsn long, particao int, deslocamento long, recebido_em long")
+    assert sorted(r.deslocamento for r in cdc_stream.without_redeliveries(copies).collect()) == [0, 9]
 
 
 def _split_table(spark, folder, name, parts, column="created_at"):
@@ -84,7 +108,6 @@ def _split_table(spark, folder, name, parts, column="created_at"):
 
 
 def test_orders_to_gold_converges_when_parts_arrive_late(spark):
-    from mercalake.streaming import orders_stream
     folder = tables_dir("sf0.001")
     lake = new_lake(spark, "gold_stream_test")
     streams = {}
@@ -98,3 +121,70 @@ def test_orders_to_gold_converges_when_parts_arrive_late(spark):
         assert q.exception() is None
     got = lake.read("gold", "itens_by_person").select(*orders_stream.M.GOLD_COLUMNS)
     assert_same(got, duck(folder).execute(orders_stream.STREAM_ORDERS_TO_GOLD_SQL).df())
+
+
+def _flags(spark, source, schema, folder, root):
+    flags = orders_stream.flag_stream(_stream(spark, source, schema), read_source(spark, folder, "auditoria_pedidos"), read_source(spark, folder, "celulas"))
+    q = (flags.writeStream.format("parquet").option("path", f"{root}/flags").option("checkpointLocation", f"{root}/progress")
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert q.exception() is None
+    return spark.read.parquet(f"{root}/flags")
+
+
+def test_stream_flags_equal_batch_rules_for_orders_in_any_order_and_after_a_restart(spark):
+    folder, source, root = tables_dir("sf0.01"), run_folder(spark, "flag_orders"), run_folder(spark, "flags")
+    orders = read_source(spark, folder, "pedidos")
+    # Two files by time of insertion (many sales are back-filled), then two in no order.
+    split = F.when(F.col("created_at") < F.lit("2024-06-01").cast("timestamp_ntz"), 0).otherwise(1 + F.pmod(F.col("id"), F.lit(3)))
+    for i in (0, 1):
+        orders.where(split == i).coalesce(1).write.parquet(f"{source}/part={i}")
+    _flags(spark, source, orders.schema, folder, root)
+    for i in (2, 3):
+        orders.where(split == i).coalesce(1).write.parquet(f"{source}/part={i}")
+    flags = _flags(spark, source, orders.schema, folder, root)
+    assert flags.where("late").count() > 100
+    batch = fraud.labelled_orders(*[read_source(spark, folder, n) for n in ("pedidos", "auditoria_pedidos", "celulas")])
+    columns = ["id_pedido", "uf", "location", "device_change"]
+    assert_same(orders_stream.settled_flags(flags).select(*columns), batch.select(*columns).toPandas())
+
+
+def test_a_replayed_batch_changes_neither_bronze_nor_gold(spark):
+    folder, lake = tables_dir("sf0.001"), new_lake(spark, "replay")
+    statics = {n: read_source(spark, folder, n) for n in ("pessoas", "produtos", "categorias")}
+    split = {n: _split_table(spark, folder, n, 2) for n in orders_stream.BRONZE_FOR}
+
+    def run(progress):
+        for q in orders_stream.start_orders_to_gold(spark, {n: _stream(spark, *s) for n, s in split.items()}, lake, statics, progress):
+            q.awaitTermination()
+            assert q.exception() is None
+        tables = [lake.read("bronze", n) for n in orders_stream.BRONZE_FOR] + [lake.read("gold", "itens_by_person")]
+        return [(df.count(), df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0]) for df in tables]
+
+    def unfinished(folder, names):
+        """The record of the last finished batch, which a crash just before writing it would lack."""
+        last = str(max((int(n) for n in names if n.isdigit()), default=-1))
+        return [n for n in names if n in (last, f".{last}.crc")] if folder.endswith("/commits") else []
+
+    first = run(f"{lake.root}/progress")
+    shutil.copytree(f"{lake.root}/progress", f"{lake.root}/after_crash", ignore=unfinished)
+    assert run(f"{lake.root}/after_crash") == first
+
+
+def test_archive_resumes_and_sets_unreadable_messages_aside(spark):
+    folder = tables_dir("odd")
+    source, schema = _split_messages(spark, folder, 3, which=(0, 1))
+    root = run_folder(spark, "archive_test")
+
+    def run():
+        for q in cdc_stream.start_archive(_stream(spark, source, schema), f"{root}/landed", f"{root}/progress", quarantine=f"{root}/aside"):
+            q.awaitTermination()
+            assert q.exception() is None
+
+    run()
+    _split_messages(spark, folder, 3, which=(2,), out=source)
+    run()
+    assert_same(cdc_stream.read_archive(spark, f"{root}/landed"), duck(folder).execute(cdc_stream.CDC_ARCHIVE_BY_DAY_SQL).df())
+    messages = read_source(spark, folder, "cdc_mensagens")
+    readable = C.envelopes(messages).count()
+    assert spark.read.json(f"{root}/aside").count() == messages.where("valor is not null").count() - readable > 0

@@ -1,22 +1,29 @@
 """Jobs whose result no SQL states exactly: checked against brute force, round trips and held-out accuracy."""
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from mercalake.plans import explore, fraud, layout, zones
-from mercalake.streaming import orders_stream
 from mercalake.sources.tables import read_source
 
 
-def test_classifier_beats_the_majority_class_on_held_out_orders(spark):
-    scored = fraud.fraud_classifier_query(spark, tables_dir("sf0.01")).where("split = 'test'").toPandas()
-    assert len(scored) > 100
-    accuracy = (scored.is_fraud == scored.predicted_fraud).mean()
-    majority = max(scored.is_fraud.mean(), 1 - scored.is_fraud.mean())
-    assert accuracy >= majority
-    assert scored.fraud_probability.between(0, 1).all()
+def test_classifier_ranks_held_out_frauds_above_other_orders(spark):
+    scored = fraud.fraud_classifier_query(spark, tables_dir("sf0.1")).where("split = 'test'").toPandas()
+    ranks, bad = scored.fraud_probability.rank(), scored.is_fraud
+    assert bad.sum() >= 50 and scored.fraud_probability.between(0, 1).all()
+    # Share of pairs in which the fraud has the higher score; a constant model reaches one half.
+    pairs_won = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
+    assert pairs_won > 0.7
+
+
+def test_refined_mart_comes_in_report_order(spark):
+    rows = zones.refined_mart_sorted_query(spark, tables_dir("sf0.001")).select(*zones.MART_ORDER).collect()
+    rank = lambda r: (-r.id_pedido, *((v is not None, v or "") if not isinstance(v, datetime.date) else (True, str(v)) for v in r[1:]))
+    assert len(rows) > 1000 and rows == sorted(rows, key=rank)
 
 
 def test_stage_latency_against_brute_force(spark):
@@ -62,14 +69,3 @@ def test_surrogate_keys_are_stable_and_distinct(spark):
     assert (known.groupby("id_pessoa").sk_pessoa.nunique() == 1).all()
     assert known.groupby("sk_pessoa").id_pessoa.nunique().max() == 1
     assert keys[~keys.id_pessoa.isin(people)].sk_pessoa.isna().all()
-
-
-def test_stream_flags_equal_batch_rules(spark):
-    folder = tables_dir("sf0.001")
-    streamed = orders_stream.stream_fraud_flags_query(spark, folder).toPandas().set_index("id_pedido")
-    batch = fraud.labelled_orders(*[read_source(spark, folder, n) for n in ("pedidos", "auditoria_pedidos", "celulas")]) \
-        .select("id_pedido", "location", "device_change").toPandas().set_index("id_pedido")
-    joined = batch.join(streamed, rsuffix="_s", how="outer")
-    assert len(joined) == len(batch) == len(streamed)
-    assert (joined.location == joined.location_s).all()
-    assert (joined.device_change == joined.device_change_s).all()

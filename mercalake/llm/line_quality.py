@@ -144,7 +144,7 @@ def clean_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
                           & (F.xxhash64(documents[text]) == F.col("_text_hash")))
     names = documents.columns
     at = names.index(text)
-    return map_rows(kept.select("_removed", *(documents[c] for c in names)),
+    return map_rows(kept.select(verdicts["_removed"], *(documents[c] for c in names)),
                     lambda: lambda removed, *values: (*values[:at], without_lines(values[at], removed), *values[at + 1:]),
                     documents.schema)
 

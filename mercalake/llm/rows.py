@@ -71,4 +71,5 @@ def flat_map_rows(df: DataFrame, function: Callable[[], Callable[..., Iterator[t
         if out:
             yield as_batch(out)
 
-    return map_batches(df, run, schema)
+    # Values are taken by position, so columns may share a name.
+    return map_batches(df.toDF(*(f"c{i}" for i in range(len(df.columns)))), run, schema)

@@ -131,8 +131,8 @@ def one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "te
     first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("k"), F.col("text_hash").alias("t")))
     chosen = (near_copies(documents, key, text).groupBy("group").agg(first.alias("first"))
               .select(*names(F.col("first.k"), F.col("first.t"))))
-    rows = documents.select("*", *names(documents[key], F.xxhash64(documents[text])))
-    return rows.join(chosen, ["_one", "_two"], "left_semi").dropDuplicates(["_one", "_two"]).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), *names(F.col(key), F.xxhash64(text)))
+    return rows.join(chosen, ["_one", "_two"], "left_semi").dropDuplicates(["_one", "_two"]).select("row.*")
 
 
 def simhash_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,13 +37,14 @@ def test_line_counts_equal_plain_version(texts):
 def test_common_lines_are_removed_and_depleted_documents_rejected(spark):
     own = lambda n: " ".join(f"w{n}x{i}" for i in range(30))
     menu = "home news about contact and the rest of the menu"
-    rows = [(n, f"{menu}\n{own(n)}", "s") for n in range(40)]
-    rows += [(100, f"{menu}\n" * 3 + " ".join(f"v{i}" for i in range(8)), "s")]  # little besides the menu
+    footer = "all rights are reserved by the people who wrote this page first"
+    rows = [(n, f"{menu}\n{own(n)}\n{footer}", "s") for n in range(40)]
+    rows += [(100, f"{menu}\none two three four five six seven eight\n{footer}", "s")]  # little of its own
     rows += [(200 + n, own(999), "s") for n in range(60)]                           # copies of one page
     rows += [(300, f"{menu}\n{own(300)}", "t")]                                     # the line is rare on this host
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
     verdict = {r["doc_id"]: r for r in judge_documents(documents).collect()}
-    assert verdict[0]["kept"] and verdict[0]["n_removed_words"] == 10
+    assert verdict[0]["kept"] and verdict[0]["n_removed_words"] == 22
     assert not verdict[100]["kept"] and not verdict[100]["base_failed"]
     assert all(verdict[200 + n]["kept"] and not verdict[200 + n]["n_removed_words"] for n in range(60))
     cleaned = {r["doc_id"]: r["text"] for r in clean_documents(documents).collect()}

@@ -202,7 +202,7 @@ def apply_events(old: DataFrame, events: DataFrame, keys: Sequence[str]) -> Data
 
 
 def scd2_periods(events: DataFrame, key: str, tracked: Sequence[str], seq: str, at: str,
-                 chunk: str) -> DataFrame:
+                 chunk: str, keep: Sequence[str] = ()) -> DataFrame:
     """Type 2 history: one row per period during which the ``tracked`` values held.
 
     ``events`` holds one row per event: ``key``, ``op``, the tracked values, the sequence
@@ -212,8 +212,8 @@ def scd2_periods(events: DataFrame, key: str, tracked: Sequence[str], seq: str,
     skipped; ``d`` closes the open period. Since a skipped event repeats the open period,
     comparing with the previous event is enough: a period opens unless the previous
     event is a non-delete with the same values. Periods end at the next opening or
-    delete. Output: key, tracked values, valid_from, valid_to (exclusive; NULL while
-    open), is_current.
+    delete. Output: key, the columns in ``keep`` of the event that opened the period, tracked
+    values, valid_from, valid_to (exclusive; NULL while open), is_current.
     """
     tracked = list(tracked)
     with_prev = previous_row(events, [key], chunk, [seq], ["op", *tracked], prefix="p_", flag="_has_prev")
@@ -226,7 +226,7 @@ def scd2_periods(events: DataFrame, key: str, tracked: Sequence[str], seq: str,
         key, "op", *tracked, seq, at, chunk, opens.alias("_opens"))
     closed = next_non_null(boundaries.withColumn("_end", F.col(at)), [key], chunk, [seq], ["_end"])
     return closed.where(F.col("_opens")).select(
-        key, *tracked, F.col(at).alias("valid_from"), F.col("next__end").alias("valid_to"),
+        key, *keep, *tracked, F.col(at).alias("valid_from"), F.col("next__end").alias("valid_to"),
         F.col("next__end").isNull().alias("is_current"))
 
 

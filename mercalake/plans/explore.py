@@ -205,8 +205,32 @@ def merge_evolve_orders(pedidos: DataFrame, itens: DataFrame, cut: str = DEFAULT
     return merge_evolve_schema(target, source, ["id"])
 
 
+def person_purchases(pessoas: DataFrame, pedidos: DataFrame, itens: DataFrame, produtos: DataFrame, categorias: DataFrame) -> DataFrame:
+    """One row per buyer: orders, lines, spending, first and last sale date and main category.
+
+    Lines of unknown products or categories count in the totals but not for the main category.
+    """
+    orders = pedidos.select(F.col("id").alias("id_pedido"), "id_pessoa", F.col("dt_venda").cast("date").alias("day"))
+    kinds = produtos.join(categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat")), "id_categoria") \
+        .select(F.col("id").alias("id_produto"), "cat")
+    lines = itens.select("id_pedido", "id_produto", F.coalesce("valor_total", F.lit(0)).cast("decimal(20,2)").alias("v")) \
+        .join(orders, "id_pedido").join(kinds, "id_produto", "left")
+    by_order = lines.groupBy("id_pessoa", "id_pedido", "day", "cat").agg(F.count("*").alias("n"), F.sum("v").alias("v"))
+    totals = by_order.groupBy("id_pessoa").agg(
+        F.count_distinct("id_pedido").alias("n_orders"), F.sum("n").alias("n_lines"), F.sum("v").cast("decimal(20,2)").alias("total"),
+        F.min("day").alias("first_sale"), F.max("day").alias("last_sale"))
+    best = by_order.where(F.col("cat").isNotNull()).groupBy("id_pessoa", "cat").agg(F.sum("v").alias("v")) \
+        .groupBy("id_pessoa").agg(F.min(F.struct((-F.col("v")).alias("v"), "cat")).alias("top"))
+    return pessoas.select(F.col("id").alias("id_pessoa"), "nome").join(totals, "id_pessoa").join(best, "id_pessoa", "left").select(
+        "id_pessoa", "nome", "n_orders", "n_lines", "total", "first_sale", "last_sale", F.col("top.cat").alias("top_category"))
+
+
 # Entry functions
 
+def person_purchases_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return person_purchases(*(_t(spark, tables_dir, n) for n in ("pessoas", "pedidos", "itens_pedidos", "produtos", "categorias")))
+
+
 def person_ages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return person_ages(_t(spark, tables_dir, "pessoas"))
 
@@ -447,3 +471,15 @@ SELECT *, CAST(NULL AS BIGINT) AS n_itens FROM pedidos
 WHERE created_at < TIMESTAMP '2025-01-01' AND id NOT IN (SELECT id FROM src)
 UNION ALL SELECT * FROM src
 """
+
+PERSON_PURCHASES_SQL = """
+WITH l AS (SELECT o.id_pessoa, o.id AS id_pedido, CAST(o.dt_venda AS DATE) AS day, COALESCE(i.valor_total, 0) AS v, c.descricao AS cat
+           FROM itens_pedidos i JOIN pedidos o ON o.id = i.id_pedido
+           LEFT JOIN produtos p ON p.id = i.id_produto LEFT JOIN categorias c ON c.id = p.id_categoria),
+t AS (SELECT id_pessoa, cat, sum(v) AS v FROM l WHERE cat IS NOT NULL GROUP BY ALL),
+b AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id_pessoa ORDER BY v DESC, cat) = 1)
+SELECT l.id_pessoa, pe.nome, count(DISTINCT id_pedido) AS n_orders, count(*) AS n_lines, CAST(sum(l.v) AS DECIMAL(20,2)) AS total,
+       min(day) AS first_sale, max(day) AS last_sale, any_value(b.cat) AS top_category
+FROM l JOIN pessoas pe ON pe.id = l.id_pessoa LEFT JOIN b ON b.id_pessoa = l.id_pessoa
+GROUP BY l.id_pessoa, pe.nome
+"""

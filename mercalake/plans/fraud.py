@@ -26,7 +26,7 @@ from mercalake.functions.dates import exact_age
 from mercalake.functions.text import geohash_cell, normalized_device
 from mercalake.operators.incremental import latest_per_key, sort_key
 from mercalake.operators.sampling import top_k_per_group
-from mercalake.operators.sequence import previous_non_null, rows_before
+from mercalake.operators.sequence import previous_non_null, previous_row, rows_before
 from mercalake.plans.medallion import new_lake
 from mercalake.sources.tables import read_source
 
@@ -113,6 +113,20 @@ def check_fraud_rate(labels: DataFrame, expected: float = 0.01, tolerance: float
         .withColumn("passed", F.abs(F.col("rate") - F.col("expected")) <= F.col("tolerance"))
 
 
+def device_history(orders: DataFrame) -> DataFrame:
+    """Per person and device: orders, first and last of them, and how many changed to the device.
+
+    Orders without a device are left out, so a change is always one between two known devices.
+    """
+    before = previous_row(orders.where(F.col("device").isNotNull()), ["id_pessoa"], "sale_day", ["dt_venda", "id_pedido"], ["device"])
+    place = F.struct("dt_venda", "id_pedido")
+    history = before.groupBy("id_pessoa", "device").agg(
+        F.count("*").alias("n_orders"), F.min(place).alias("a"), F.max(place).alias("z"),
+        F.count_if(F.col("has_prev") & (F.col("device") != F.col("prev_device"))).alias("n_flagged"))
+    return history.select("id_pessoa", "device", "n_orders", F.col("a.id_pedido").alias("first_order"), F.col("a.dt_venda").alias("first_sale"),
+                          F.col("z.id_pedido").alias("last_order"), F.col("z.dt_venda").alias("last_sale"), "n_flagged")
+
+
 def fraud_training_set(pessoas, pedidos, itens, auditoria, celulas) -> DataFrame:
     """One labelled row per audited order with demographics, basket, device, cell and history."""
     labelled = labelled_orders(pedidos, auditoria, celulas)
@@ -187,6 +201,10 @@ def fraud_new_device_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id_pedido", "id_pessoa", "dt_venda", "device", F.col("new_device").alias("flagged"))
 
 
+def device_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_history(audited_orders(*_tables(spark, tables_dir, "pedidos", "auditoria_pedidos")))
+
+
 def fraud_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every audited order, write the label table and read it back."""
     labels = fraud_labels(*_tables(spark, tables_dir, "pedidos", "auditoria_pedidos", "celulas"))
@@ -230,6 +248,15 @@ SELECT o.id AS id_pedido, o.id_pessoa, o.dt_venda, a.dispositivo, a.geohash,
 FROM pedidos o JOIN a ON a.id_pedido = o.id
 """
 
+DEVICE_HISTORY_SQL = """
+WITH o AS (""" + AUDITED_ORDERS_SQL + """),
+d AS (SELECT *, lag(device) OVER (PARTITION BY id_pessoa ORDER BY dt_venda, id_pedido) AS before FROM o WHERE device IS NOT NULL)
+SELECT id_pessoa, device, count(*) AS n_orders, arg_min(id_pedido, (dt_venda, id_pedido)) AS first_order, min(dt_venda) AS first_sale,
+       arg_max(id_pedido, (dt_venda, id_pedido)) AS last_order, max(dt_venda) AS last_sale,
+       count(*) FILTER (before <> device) AS n_flagged
+FROM d GROUP BY ALL
+"""
+
 LABELLED_SQL = """
 WITH o AS (""" + AUDITED_ORDERS_SQL + """),
 l AS (SELECT o.*, c.uf,

@@ -371,6 +371,13 @@ def fact_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names).
 
+PEOPLE_GAIN_BIRTH_DATES_SQL = """
+SELECT id, nome, CASE sexo WHEN 'M' THEN 'Masculino' WHEN 'F' THEN 'Feminino' ELSE 'Indefinido' END AS sexo,
+       CASE WHEN updated_at > (SELECT max(updated_at) FROM pessoas WHERE updated_at <= TIMESTAMP '2025-01-01')
+            THEN dt_nasc END AS dt_nasc, created_at, updated_at
+FROM pessoas WHERE updated_at IS NOT NULL
+"""
+
 BRONZE_PEOPLE_SQL = """
 SELECT id, nome, sexo, CAST(dt_nasc AS DATE) AS dt_nasc, created_at, updated_at FROM pessoas
 """

@@ -57,7 +57,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        self.written: dict[str, datetime.datetime] = {}
+        self.current: dict[tuple[str, str], str] = {}
+        self.replaced: dict[str, datetime.datetime] = {}
 
     # names and places
     def database(self, layer: str) -> str:
@@ -90,8 +91,9 @@ class Lake:
 
     # writes
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (),
-                cluster_by: Sequence[str] = ()) -> str:
-        """Create or replace a table with ``df``; returns the new data folder.
+                cluster_by: Sequence[str] = (), at: datetime.datetime | None = None) -> str:
+        """Create or replace a table with ``df``; returns the new data folder. ``at`` is the time of the
+        write, by default the present.
 
         The rows go to a fresh folder under a name of their own, which registers the
         partitions as they are written. The finished table then takes over the name.
@@ -106,7 +108,9 @@ class Lake:
         writer.saveAsTable(fresh)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name(layer, table)}")
-        self.written[location] = datetime.datetime.now()
+        if (layer, table) in self.current:
+            self.replaced[self.current[layer, table]] = at or datetime.datetime.now()
+        self.current[layer, table] = location
         return location
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, cluster_by: Sequence[str] = ()) -> None:
@@ -115,24 +119,17 @@ class Lake:
         parts = self.partition_columns(layer, table)
         laid_out(df.select(*self.spark.table(name).columns), parts, cluster_by).write.insertInto(name, overwrite=True)
 
-    def location(self, layer: str, table: str) -> str:
-        """The data folder that the table points to."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").where("col_name = 'Location'")
-        return rows.first()["data_type"]
-
     def remove_replaced(self, keep: datetime.timedelta, now: datetime.datetime | None = None) -> list[str]:
-        """Delete data folders that this lake object wrote, that no table points to any more, and
-        that were written more than ``keep`` before ``now``; returns them. Others are never touched."""
-        in_use = set()
-        for layer in {location[len(self.root) + 1:].split("/")[0] for location in self.written}:
-            for t in self.spark.catalog.listTables(self.database(layer)):
-                in_use.add(self.location(layer, t.name).rstrip("/").rpartition("/")[2])
-        old = [f for f, at in self.written.items()
-               if at < (now or datetime.datetime.now()) - keep and f.rpartition("/")[2] not in in_use]
+        """Delete data folders that this lake object wrote and replaced more than ``keep`` before ``now``.
+
+        Returns them. Current data and folders written by others are never touched.
+        """
+        limit = (now or datetime.datetime.now()) - keep
+        old = [folder for folder, at in self.replaced.items() if at < limit]
         for folder in old:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            del self.written[folder]
+            del self.replaced[folder]
         return old
 
     def drop_partitions(self, layer: str, table: str, specs: Iterable[dict]) -> None:

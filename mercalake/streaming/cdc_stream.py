@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mercalake.functions.dates import utc_date_of_millis
 from mercalake.operators import cdc as C
 from mercalake.operators.incremental import sort_key
+from mercalake.plans.cdc_jobs import ORDER_EVENTS_SQL
 from mercalake.session import run_folder
 from mercalake.sources.tables import stream_source
 
@@ -61,16 +66,29 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(path)
 
 
-# Current people table kept from the change stream
+# Current tables kept from the change stream
+
+@dataclass(frozen=True)
+class KeptTable:
+    """A shop table whose current rows are kept from its change events."""
+    source: str
+    image: StructType
+    typed: Callable[[str], list[Column]]
+
+    @property
+    def name(self) -> str:
+        return f"{self.source}_cdc"
 
-STATE_COLUMNS = ("id", "lsn", "deleted", "nome", "sexo", "dt_nasc", "created_at", "updated_at")
 
+PEOPLE = KeptTable("pessoas", C.PEOPLE_IMAGE, C.typed_people)
+ORDERS = KeptTable("pedidos", C.ORDERS_IMAGE, C.typed_orders)
 
-def people_changes(batch: DataFrame) -> DataFrame:
+
+def latest_changes(batch: DataFrame, table: KeptTable) -> DataFrame:
     """The newest event per key in a batch of messages, as a state row (deletes as markers)."""
-    ev = C.table_events(batch, "pessoas", C.PEOPLE_IMAGE).where(F.col("key").isNotNull())
+    ev = C.table_events(batch, table.source, table.image).where(F.col("key").isNotNull())
     latest = ev.groupBy("key").agg(F.max_by(F.struct("op", "lsn", "after"), sort_key("lsn")).alias("e"))
-    _, *fields = C.typed_people("e.after")
+    _, *fields = table.typed("e.after")
     return latest.select(F.col("key").alias("id"), F.col("e.lsn").alias("lsn"),
                          (F.col("e.op") == "d").alias("deleted"), *fields)
 
@@ -82,44 +100,40 @@ def merge_state(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     than the stored one, leaves the state as it is, and a delete marker keeps a late
     insert from reviving the key.
     """
-    both = changes if current is None else current.select(*STATE_COLUMNS).unionByName(changes.select(*STATE_COLUMNS))
-    rest = [c for c in STATE_COLUMNS if c != "id"]
+    both = changes if current is None else current.select(*changes.columns).unionByName(changes)
+    rest = [c for c in changes.columns if c != "id"]
     return both.groupBy("id").agg(F.max_by(F.struct(*rest), sort_key("lsn")).alias("s")).select("id", "s.*")
 
 
-def start_apply_people(spark: SparkSession, messages: DataFrame, lake, checkpoint: str, buckets: int = 16,
-                       trigger: dict | None = None):
-    """Keep ``silver.pessoas_cdc`` current from the change stream, one upsert per micro-batch.
+def start_apply(messages: DataFrame, lake, checkpoint: str, table: KeptTable, buckets: int = 16,
+                trigger: dict | None = None):
+    """Keep a table of the silver layer current from the change stream, one upsert per micro-batch.
 
-    The state is partitioned by a hash bucket of the id; a batch rewrites only the
-    buckets its keys fall in. ``buckets`` bounds the number of parallel writers, so it should grow
-    with the table. Each key keeps its last lsn and a deleted marker.
+    The state is partitioned by a hash bucket of the id; a batch rewrites only the buckets its keys
+    fall in. ``buckets`` bounds the number of parallel writers, so it should grow with the table. Each
+    key keeps its last lsn and a deleted marker.
     """
     trigger = trigger or {"availableNow": True}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = people_changes(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        changes = changes.checkpoint(eager=True)
+        changes = latest_changes(batch, table).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))).checkpoint()
         if changes.isEmpty():
             return
-        if not lake.exists("silver", "pessoas_cdc"):
-            lake.replace(merge_state(None, changes.drop("bucket")).withColumn(
-                "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))), "silver", "pessoas_cdc", ("bucket",))
+        if not lake.exists("silver", table.name):
+            lake.replace(changes, "silver", table.name, ("bucket",))
             return
         # At most ``buckets`` numbers; as literals they keep other buckets' files from being read.
         touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-        current = lake.read("silver", "pessoas_cdc").where(F.col("bucket").isin(touched))
-        merged = merge_state(current, changes).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        lake.overwrite_partitions(merged, "silver", "pessoas_cdc")
+        current = lake.read("silver", table.name).where(F.col("bucket").isin(touched))
+        lake.overwrite_partitions(merge_state(current, changes), "silver", table.name)
 
     return (messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
-def current_people(lake) -> DataFrame:
-    """Present keys of the kept people table."""
-    return lake.read("silver", "pessoas_cdc").where(~F.col("deleted")).select(
-        "id", "nome", "sexo", "dt_nasc", "created_at", "updated_at")
+def current_rows(lake, table: KeptTable) -> DataFrame:
+    """Present keys of a kept table."""
+    return lake.read("silver", table.name).where(~F.col("deleted")).drop("lsn", "deleted", "bucket")
 
 
 # Redelivery removal
@@ -169,11 +183,18 @@ def cdc_landed_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archived.select("topico", "particao", "deslocamento", "op", "lsn", "year", "month", "day")
 
 
-def cdc_apply_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _applied(spark: SparkSession, tables_dir: str, messages: str, table: KeptTable) -> DataFrame:
     lake = _lake(spark, "apply")
-    _run(start_apply_people(spark, stream_source(spark, tables_dir, "cdc_mensagens"), lake,
-                            f"{lake.root}/_checkpoints/apply"))
-    return current_people(lake)
+    _run(start_apply(stream_source(spark, tables_dir, messages), lake, f"{lake.root}/_checkpoints/apply", table))
+    return current_rows(lake, table)
+
+
+def cdc_apply_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _applied(spark, tables_dir, "cdc_mensagens", PEOPLE)
+
+
+def cdc_apply_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _applied(spark, tables_dir, "cdc_vendas", ORDERS)
 
 
 def cdc_stream_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,3 +232,8 @@ FROM (SELECT *, CAST(DATE '1970-01-01' + CAST(floor(commit_ms / 86400000) AS INT
 
 CDC_LANDED_SCAN_SQL = """
 SELECT topico, particao, deslocamento, op, lsn, year, month, day FROM (""" + CDC_ARCHIVE_BY_DAY_SQL + ")"
+
+CDC_APPLY_ORDERS_SQL = ORDER_EVENTS_SQL + """
+SELECT id, id_pessoa, sold AS dt_venda, valor_total, created_at, updated_at FROM ty
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1 AND op <> 'd'
+"""

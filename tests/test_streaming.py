@@ -39,20 +39,20 @@ def test_apply_people_survives_restart_and_equals_batch(spark):
     lake = new_lake(spark, "apply_test")
     checkpoint = f"{lake.root}/_checkpoints/apply"
     first = _stream(spark, src, schema)
-    q = cdc_stream.start_apply_people(spark, first, lake, checkpoint)
+    q = cdc_stream.start_apply(first, lake, checkpoint, cdc_stream.PEOPLE)
     q.awaitTermination()
     assert q.exception() is None
     _split_messages(spark, folder, 4, which=(2, 3), out=src)
-    again = cdc_stream.start_apply_people(spark, _stream(spark, src, schema), lake, checkpoint)
+    again = cdc_stream.start_apply(_stream(spark, src, schema), lake, checkpoint, cdc_stream.PEOPLE)
     again.awaitTermination()
     assert again.exception() is None
-    assert_same(cdc_stream.current_people(lake), duck(folder).execute(cdc_stream.CDC_APPLY_PEOPLE_SQL).df())
+    assert_same(cdc_stream.current_rows(lake, cdc_stream.PEOPLE), duck(folder).execute(cdc_stream.CDC_APPLY_PEOPLE_SQL).df())
 
 
 def test_apply_people_is_idempotent_when_a_batch_is_replayed(spark):
     folder = tables_dir("odd")
     msgs = read_source(spark, folder, "cdc_mensagens")
-    changes = cdc_stream.people_changes(msgs)
+    changes = cdc_stream.latest_changes(msgs, cdc_stream.PEOPLE)
     once = cdc_stream.merge_state(None, changes)
     twice = cdc_stream.merge_state(once, changes)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)

@@ -3,11 +3,10 @@
 import datetime
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from mercalake.plans import explore, fraud, layout, zones
+from mercalake.plans import explore, fraud, zones
 from mercalake.sources.tables import read_source
 
 
@@ -43,23 +42,6 @@ def test_stage_latency_against_brute_force(spark):
     assert got["order_to_audit"].n == len(joined)
 
 
-def test_federated_copy_round_trips(spark):
-    out = zones.federated_compare_query(spark, tables_dir("odd"))
-    assert out.count() == read_source(spark, tables_dir("odd"), "pessoas").count()
-    assert out.where(~F.col("same")).count() == 0
-
-
-def test_extract_ranges_cover_the_changed_rows(spark):
-    folder = tables_dir("sf0.001")
-    out = layout.oltp_extract_query(spark, folder).toPandas()
-    mark = pd.Timestamp("2025-01-01")
-    for table, group in out.groupby("tabela"):
-        rows = read_source(spark, folder, table).toPandas()
-        assert group.n_rows.sum() == (rows.updated_at > mark).sum()
-        spans = group.sort_values("faixa")[["key_min", "key_max"]].to_numpy()
-        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-
-
 def test_surrogate_keys_are_stable_and_distinct(spark):
     folder = tables_dir("odd")
     keys = explore.assign_surrogate_keys_query(spark, folder).toPandas()

@@ -100,18 +100,33 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*out))) if out else tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "u4", "u4"))
 
 
-# ``at`` holds a run's first window and, in its last byte, the number of windows.
+# ``at`` holds a run's first window and, in its last three bytes, the number of windows. A run without
+# ``ahead`` and ``behind`` is already known to repeat an earlier one.
 WINDOW = "content long, doc long, twin int, at long"
 RUN = WINDOW + ", bucket long, ahead int, behind int"
-COUNT_BITS = 8
+COUNT_BITS = 24
 
 
 def _runs_of(batches):
+    """Each different run of a text once, and the stretches of runs that repeat one of them.
+
+    Text that goes round in circles thus gives few rows, however long it is.
+    """
     for batch in batches:
         for doc, twin, text in zip(*batch.columns):
             bucket, content, first, count, *sides = window_runs((text.as_py() or "").encode())
-            if first.size:
-                yield _table(content, doc, twin, first << COUNT_BITS | count, bucket.view("i8"), *(side.view("i4") for side in sides))
+            if not first.size:
+                continue
+            again = np.ones(first.size, bool)
+            again[np.unique(bucket * np.uint64(0x9E3779B97F4A7C15) + content, return_index=True)[1]] = False
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])))).reshape(-1, 2)
+            # Stretches take no part in the comparison; their place spreads them over the tasks.
+            start, end = first[edges[:, 0]], (first + count)[edges[:, 1] - 1]
+            spread = content[edges[:, 0]] * np.uint64(0xD6E8FEB86659FD93) + start.astype("u8")
+            known = np.concatenate((np.zeros(first.size - again.sum(), bool), np.ones(start.size, bool)))
+            join = lambda own, stretch: np.concatenate((own[~again], stretch))
+            yield _table(join(content, spread), doc, twin, join(first << COUNT_BITS | count, start << COUNT_BITS | end - start),
+                         join(bucket, spread).view("i8"), *(pa.array(join(side, start.astype("u4")).view("i4"), mask=known) for side in sides))
 
 
 def _table(content, doc, twin, at, *more):
@@ -149,7 +164,7 @@ def repeated_runs(named: DataFrame) -> DataFrame:
     earlier = lambda *equal: F.row_number().over(Window.partitionBy(*equal).orderBy(*place)) - 1
     several = lambda *columns: (lambda w: F.min("content").over(w) != F.max("content").over(w))(Window.partitionBy("bucket", *columns))
     sorted_runs = (runs.withColumn("earlier", earlier("bucket", "content")).withColumn("mixed", several())
-                   .where("earlier > 0 or mixed")
+                   .withColumn("earlier", F.when(F.col("ahead").isNull(), 1).otherwise(F.col("earlier"))).where("earlier > 0 or mixed")
                    .withColumn("open", F.col("mixed") & several("ahead")).withColumn("open", F.col("open") | several("behind"))
                    .where("earlier > 0 or open").select(*place, "earlier").checkpoint())
     # The first run of each text may still share single windows with others.

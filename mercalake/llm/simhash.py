@@ -107,7 +107,9 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
                       lambda: lambda name, text_hash, value: (name, text_hash, fingerprint(value, shingle_words)), schema).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("first")).checkpoint()
 
-    together = (map_batches(distinct.select("fingerprint"), _variants, "block int, variant long, fingerprint long")
+    # Fingerprints are small, so few tasks could hold them; their variants need all tasks.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = (map_batches(distinct.select("fingerprint").repartition(tasks), _variants, "block int, variant long, fingerprint long")
                 .groupBy("block", "variant").agg(F.collect_list("fingerprint").alias("members"))
                 .where(F.size("members") > 1).select("members"))
     edge = StructType([StructField("a", LongType()), StructField("b", LongType())])

@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
+import io
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mercalake.llm.files import create_file
+from mercalake.session import run_folder
+
 # Rows are handed on in batches of about this many bytes, whatever the length of the texts.
 BATCH_BYTES = 8 << 20
 
 _shipped_to: set[str] = set()
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """``mapInArrow`` with this library at hand on the executors.
+def ship_package(spark: SparkSession) -> None:
+    """Hand this package to the session's executors, once per application, through the shared folder."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package, archive = Path(__file__).resolve().parent.parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    address, stream = create_file(run_folder(spark, "package"), package.name, ".zip")
+    with stream:
+        stream.write(archive.getvalue())
+    context.addPyFile(address)
+    _shipped_to.add(context.applicationId)
 
-    Spark sends them the package once per application, so it need not be installed there.
-    """
-    context = df.sparkSession.sparkContext
-    if context.applicationId not in _shipped_to:
-        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "mercalake"), "zip",
-                                      os.path.dirname(package), os.path.basename(package))
-        context.addPyFile(archive)
-        _shipped_to.add(context.applicationId)
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``mapInArrow`` with this library at hand on the executors, whether or not it is installed there."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -10,8 +10,8 @@ represented by the smallest 32-byte bucket inside it. Equal windows have the sam
 place, and about 35 neighbouring windows share it. Such a run of windows is one row: Spark sorts
 the runs by bucket, then by the refined bucket of their whole text, then by place. A run whose text
 came earlier is removed whole. Runs that differ although they share a bucket, as at the edges of a
-repeated passage, are compared window by window, but only if they also agree on the 34 bytes ahead
-of the common 32 or on the 34 behind: a common window of 100 bytes holds one or the other.
+repeated passage, are compared window by window, and only on the side where they also agree on the 34
+bytes ahead of the common 32, or on the 34 behind: a common window of 100 bytes holds one or the other.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def slices(text: bytes):
 
 
 def side_buckets(by_32: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> list[np.ndarray]:
-    """Buckets of the anchors with the bytes ahead and with those behind them, in 32 bits.
+    """Buckets of the anchors with the bytes ahead and with those behind them, in 12 bits.
 
     Where the text has too few bytes on a side, no common window lies there; the bucket is then
     taken from the run's own text.
@@ -80,7 +80,7 @@ def side_buckets(by_32: np.ndarray, anchor: np.ndarray, content: np.ndarray) ->
     for first, second in ((anchor - SIDE_BYTES, anchor), (anchor, anchor + SIDE_BYTES)):
         inside = (first >= 0) & (second < by_32.size)
         pairs = np.stack((by_32[np.where(inside, first, 0)], by_32[np.where(inside, second, 0)]), axis=1).ravel()
-        out.append(np.where(inside, refined(pairs, 1)[::2], content).astype("u4"))
+        out.append(np.where(inside, refined(pairs, 1)[::2], content) & np.uint64(0xFFF))
     return out
 
 
@@ -97,14 +97,15 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
         ends = np.stack((by_100[first], by_100[first + count - 1] + count.astype("u8")), axis=1).ravel()
         content, anchor = refined(ends, 1)[::2], smallest[first]
         out.append((by_32[anchor], content, first + at, count, *side_buckets(by_32, anchor, content)))
-    return tuple(map(np.concatenate, zip(*out))) if out else tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "u4", "u4"))
+    return tuple(map(np.concatenate, zip(*out))) if out else tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "u8", "u8"))
 
 
-# ``at`` holds a run's first window and, in its last three bytes, the number of windows. A run without
-# ``ahead`` and ``behind`` is already known to repeat an earlier one.
+# ``at`` holds a run's first window and, in its last three bytes, the number of windows. ``sides`` holds 40
+# bits of the run's bucket, then those of both sides. A run without ``content`` is known to repeat.
 WINDOW = "content long, doc long, twin int, at long"
-RUN = WINDOW + ", bucket long, ahead int, behind int"
+RUN = WINDOW + ", sides long"
 COUNT_BITS = 24
+SIDE_BITS = 12
 
 
 def _runs_of(batches):
@@ -114,36 +115,42 @@ def _runs_of(batches):
     """
     for batch in batches:
         for doc, twin, text in zip(*batch.columns):
-            bucket, content, first, count, *sides = window_runs((text.as_py() or "").encode())
+            bucket, content, first, count, ahead, behind = window_runs((text.as_py() or "").encode())
             if not first.size:
                 continue
             again = np.ones(first.size, bool)
             again[np.unique(bucket * np.uint64(0x9E3779B97F4A7C15) + content, return_index=True)[1]] = False
             edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])))).reshape(-1, 2)
-            # Stretches take no part in the comparison; their place spreads them over the tasks.
             start, end = first[edges[:, 0]], (first + count)[edges[:, 1] - 1]
-            spread = content[edges[:, 0]] * np.uint64(0xD6E8FEB86659FD93) + start.astype("u8")
+            packed = bucket >> np.uint64(2 * SIDE_BITS) << np.uint64(2 * SIDE_BITS) | ahead << np.uint64(SIDE_BITS) | behind
+            # Stretches take no part in the comparison; their text's hash spreads them over the tasks.
             known = np.concatenate((np.zeros(first.size - again.sum(), bool), np.ones(start.size, bool)))
             join = lambda own, stretch: np.concatenate((own[~again], stretch))
-            yield _table(join(content, spread), doc, twin, join(first << COUNT_BITS | count, start << COUNT_BITS | end - start),
-                         join(bucket, spread).view("i8"), *(pa.array(join(side, start.astype("u4")).view("i4"), mask=known) for side in sides))
+            yield _table(pa.array(join(content, content[edges[:, 0]]).view("i8"), mask=known), doc, twin,
+                         join(first << COUNT_BITS | count, start << COUNT_BITS | end - start),
+                         join(packed, content[edges[:, 0]] + start.astype("u8")).view("i8"))
 
 
-def _table(content, doc, twin, at, *more):
+def _table(content, doc, twin, at, *sides):
     same = lambda value: pa.repeat(value, at.size)
-    columns = [pa.array(content.view("i8")), same(doc), same(twin), pa.array(at), *map(pa.array, more)]
-    return pa.RecordBatch.from_arrays(columns, names=["content", "doc", "twin", "at", "bucket", "ahead", "behind"][:len(columns)])
+    columns = [content, same(doc), same(twin), pa.array(at), *map(pa.array, sides)]
+    return pa.RecordBatch.from_arrays(columns, names=["content", "doc", "twin", "at", "sides"][:len(columns)])
 
 
 def _windows_of(batches):
-    """The single windows of the runs listed with each text."""
+    """The single windows of the runs listed with each text, on the sides where others agree."""
     for batch in batches:
         for doc, twin, text, runs in zip(*batch.columns):
             text = text.as_py().encode()
             for run in runs.as_py():
-                first, count = run >> COUNT_BITS, run & (1 << COUNT_BITS) - 1
-                _, by_100 = buckets(text[first:first + count + WINDOW_BYTES - 1])
-                yield _table(by_100, doc, twin, np.arange(first, first + count) << COUNT_BITS | 1)
+                first, count = run["at"] >> COUNT_BITS, run["at"] & (1 << COUNT_BITS) - 1
+                by_32, by_100 = buckets(text[first:first + count + WINDOW_BYTES - 1])
+                # A window that starts 34 bytes ahead of the anchor holds both sides.
+                both = smallest_within(by_32, ANCHORS)[0] - SIDE_BYTES
+                at = np.arange(count)
+                shared = ((at > both) | run["ahead"]) & ((at < both) | run["behind"])
+                if shared.any():
+                    yield _table(pa.array(by_100[shared].view("i8")), doc, twin, (first + at[shared]) << COUNT_BITS | 1)
 
 
 def covered(length: int, runs: list[int]) -> np.ndarray:
@@ -160,15 +167,20 @@ def covered(length: int, runs: list[int]) -> np.ndarray:
 def repeated_runs(named: DataFrame) -> DataFrame:
     """Runs of windows (``doc``, ``twin``, ``runs``) that occur earlier, for texts named by ``doc`` and ``twin``."""
     place = ("doc", "twin", "at")
-    runs = map_batches(named, _runs_of, RUN).repartition("bucket")
     earlier = lambda *equal: F.row_number().over(Window.partitionBy(*equal).orderBy(*place)) - 1
     several = lambda *columns: (lambda w: F.min("content").over(w) != F.max("content").over(w))(Window.partitionBy("bucket", *columns))
-    sorted_runs = (runs.withColumn("earlier", earlier("bucket", "content")).withColumn("mixed", several())
-                   .withColumn("earlier", F.when(F.col("ahead").isNull(), 1).otherwise(F.col("earlier"))).where("earlier > 0 or mixed")
-                   .withColumn("open", F.col("mixed") & several("ahead")).withColumn("open", F.col("open") | several("behind"))
-                   .where("earlier > 0 or open").select(*place, "earlier").checkpoint())
+    side = lambda shift: F.shiftright("sides", shift).bitwiseAND((1 << SIDE_BITS) - 1)
+    # Only the packed column is shuffled; its first part decides where a row goes.
+    bucket = F.shiftright("sides", 2 * SIDE_BITS)
+    runs = map_batches(named, _runs_of, RUN).repartition(bucket).withColumn("bucket", bucket)
+    sorted_runs = (runs.withColumn("earlier", F.when(F.col("content").isNull(), 1).otherwise(earlier("bucket", "content")))
+                   .withColumn("mixed", several()).where("earlier > 0 or mixed")
+                   .withColumn("side_ahead", side(SIDE_BITS)).withColumn("side_behind", side(0))
+                   .withColumn("ahead", several("side_ahead")).withColumn("behind", several("side_behind"))
+                   .where("earlier > 0 or ahead or behind").select(*place, "earlier", "ahead", "behind").checkpoint())
     # The first run of each text may still share single windows with others.
-    open_runs = sorted_runs.where("earlier = 0").groupBy("doc", "twin").agg(F.collect_list("at").alias("runs")).withColumnsRenamed({"doc": "_doc", "twin": "_twin"})
+    open_runs = (sorted_runs.where("earlier = 0").groupBy("doc", "twin").agg(F.collect_list(F.struct("at", "ahead", "behind")).alias("runs"))
+                 .withColumnsRenamed({"doc": "_doc", "twin": "_twin"}))
     texts = named.join(open_runs, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin"))).select("doc", "twin", "text", "runs")
     windows = map_batches(texts, _windows_of, WINDOW).withColumn("earlier", earlier("content")).where("earlier > 0")
     return (sorted_runs.where("earlier > 0").select(*place).union(windows.select(*place))

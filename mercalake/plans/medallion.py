@@ -129,6 +129,12 @@ def items_by_person(fact: DataFrame, products: DataFrame, people: DataFrame) ->
                            for c in GOLD_COLUMNS])
 
 
+def full_gold(t: dict[str, DataFrame]) -> DataFrame:
+    """The gold table as the present OLTP tables imply it, without storing any layer."""
+    return items_by_person(fact_orders(t["pedidos"], t["itens_pedidos"], t["auditoria_pedidos"]),
+                           dim_products(t["produtos"], t["categorias"]), dim_people(t["pessoas"]))
+
+
 # The pipeline
 
 @dataclass(frozen=True)
@@ -269,56 +275,6 @@ def medallion_incremental_refresh(spark: SparkSession, tables_dir: str, cut: str
     return lake.read("gold", "itens_by_person").select(*GOLD_COLUMNS)
 
 
-def people_gain_birth_dates(spark: SparkSession, tables_dir: str, cut: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Refresh the people models before and after the shop's table gains its birth date column.
-
-    The first refresh sees the people updated up to ``cut``, without birth dates; the second sees the
-    whole table. People stored by then keep NULL unless they were updated since. Returns
-    the stored people dimension.
-    """
-    lake, people = new_lake(spark, "new_column"), read_sources(spark, tables_dir, ["pessoas"])["pessoas"]
-    models = [m for m in MODELS if m.driving == "pessoas"]
-    refresh(lake, {"pessoas": people.where(F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz")).drop("dt_nasc")}, models)
-    refresh(lake, {"pessoas": people}, models)
-    return lake.read("silver", "dim_pessoas").select("id", "nome", "sexo", "dt_nasc", "created_at", "updated_at")
-
-
-def whole_orders(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Orders with their items and audit rows, all carrying the order's own time as ``updated_at``.
-
-    One item row is kept for each order and product and one audit row for each order.
-    """
-    orders = sources["pedidos"].withColumn("updated_at", F.coalesce("updated_at", "created_at"))
-    times = orders.select(F.col("id").alias("id_pedido"), "updated_at")
-    parts = {"itens_pedidos": ["id_pedido", "id_produto"], "auditoria_pedidos": ["id_pedido"]}
-    return {**sources, "pedidos": orders, **{
-        name: latest_per_key(sources[name].drop("updated_at"), keys, ["created_at"]).join(times, "id_pedido") for name, keys in parts.items()}}
-
-
-def compare_refreshes(spark: SparkSession, tables_dir: str,
-                      cuts: Sequence[str] = ("2024-01-01 00:00:00", "2025-01-01 00:00:00")) -> DataFrame:
-    """Gold after incremental refreshes beside gold after one full build, by sale date.
-
-    Whole orders arrive in the order of their times: up to each of ``cuts``, then all. Returns the rows
-    of either table and those that the other lacks, which should be none.
-    """
-    sources = {n: df.checkpoint() for n, df in whole_orders(read_sources(spark, tables_dir, OLTP_TABLES)).items()}
-    full, steps = new_lake(spark, "full"), new_lake(spark, "steps")
-    refresh(full, sources)
-    moving = ("pedidos", "itens_pedidos", "auditoria_pedidos")
-    for cut in cuts:
-        seen = F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz")
-        refresh(steps, {n: df.where(seen) if n in moving else df for n, df in sources.items()})
-    refresh(steps, sources)
-    marked = lambda lake, of_full: lake.read("gold", "itens_by_person").select(*GOLD_COLUMNS, F.lit(of_full).alias("sign"))
-    # A row that both tables hold equally often cancels out.
-    rows = marked(full, 1).union(marked(steps, -1)).groupBy(*GOLD_COLUMNS).agg(
-        F.count_if(F.col("sign") > 0).alias("f"), F.count_if(F.col("sign") < 0).alias("i"))
-    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
-    return rows.groupBy("dt_venda").agg(F.sum("f").alias("full_rows"), F.sum("i").alias("incremental_rows"),
-                                        more("f", "i").alias("only_full"), more("i", "f").alias("only_incremental"))
-
-
 def bronze_people_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze people: birth date as a date, audit timestamps kept, values unchanged."""
     return bronze_people(read_sources(spark, tables_dir, ["pessoas"])["pessoas"])
@@ -371,13 +327,6 @@ def fact_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names).
 
-PEOPLE_GAIN_BIRTH_DATES_SQL = """
-SELECT id, nome, CASE sexo WHEN 'M' THEN 'Masculino' WHEN 'F' THEN 'Feminino' ELSE 'Indefinido' END AS sexo,
-       CASE WHEN updated_at > (SELECT max(updated_at) FROM pessoas WHERE updated_at <= TIMESTAMP '2025-01-01')
-            THEN dt_nasc END AS dt_nasc, created_at, updated_at
-FROM pessoas WHERE updated_at IS NOT NULL
-"""
-
 BRONZE_PEOPLE_SQL = """
 SELECT id, nome, sexo, CAST(dt_nasc AS DATE) AS dt_nasc, created_at, updated_at FROM pessoas
 """

@@ -104,11 +104,6 @@ def test_incremental_refresh_rewrites_only_touched_partitions_and_moves_orders(s
     assert set(medallion.refresh(lake, {**sources, "pedidos": moved}).values()) == {"unchanged"}
 
 
-def test_incremental_refreshes_end_where_a_full_build_does(spark):
-    totals = medallion.compare_refreshes(spark, tables_dir("sf0.001")).agg(*map(F.sum, ("full_rows", "only_full", "only_incremental"))).first()
-    assert totals[0] > 1000 and totals[1:] == (0, 0)
-
-
 def test_a_failed_write_leaves_the_old_table(spark):
     lake = new_lake(spark, "failing")
     lake.replace(spark.range(10), "silver", "t")

@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library relies on: adaptive execution re-plans joins at
 # run time (broadcast conversion with a measured size, skew splitting, partition
-# coalescing) and the session clock is UTC so that date parts of epoch values match.
+# coalescing) and the session clock is UTC so that date parts of epoch values match. Day-partitioned
+# tables have about a thousand folders whatever their size; a low minimum lets several tasks share
+# the writing of small ones.
 RECOMMENDED_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

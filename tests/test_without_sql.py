@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from mercalake.plans import explore, fraud, zones
 from mercalake.sources.tables import read_source
+from mercalake.streaming import fraud_scores
 
 
 def test_classifier_ranks_held_out_frauds_above_other_orders(spark):
@@ -19,6 +20,16 @@ def test_classifier_ranks_held_out_frauds_above_other_orders(spark):
     assert pairs_won > 0.7
 
 
+def test_streamed_scores_rank_frauds_above_other_orders(spark):
+    folder = tables_dir("sf0.01")
+    scored = fraud_scores.stream_fraud_scores_query(spark, folder).toPandas()
+    labels = fraud.fraud_labels(*[read_source(spark, folder, n) for n in ("pedidos", "auditoria_pedidos", "celulas")])
+    later = labels.where("dt_venda >= timestamp_ntz'2025-01-01'").select("id_pedido", "is_fraud").toPandas()
+    assert scored.set_index("id_pedido").is_fraud.sort_index().equals(later.set_index("id_pedido").is_fraud.sort_index())
+    ranks, bad = scored.score.rank(), scored.is_fraud
+    assert (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum()) > 0.75
+
+
 def test_refined_mart_comes_in_report_order(spark):
     rows = zones.refined_mart_sorted_query(spark, tables_dir("sf0.001")).select(*zones.MART_ORDER).collect()
     rank = lambda r: (-r.id_pedido, *((v is not None, v or "") if not isinstance(v, datetime.date) else (True, str(v)) for v in r[1:]))

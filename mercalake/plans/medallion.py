@@ -156,8 +156,13 @@ def _bronze(name: str, fn, keys) -> Model:
 
 
 def _bronze_by_day(name: str, fn, keys) -> Model:
-    return Model("bronze", name, lambda t: fn(t[name]).withColumn(CREATED_DAY, F.to_date("created_at")),
-                 name, tuple(keys), (CREATED_DAY,))
+    return Model("bronze", name, lambda t: fn(t[name]), name, tuple(keys), (CREATED_DAY,))
+
+
+def _built(model: Model, inputs: dict[str, DataFrame]) -> DataFrame:
+    """The model's rows with the column that its table is partitioned by."""
+    rows = model.build(inputs)
+    return rows.withColumn(CREATED_DAY, F.to_date("created_at")) if CREATED_DAY in model.partition_by else rows
 
 
 MODELS: tuple[Model, ...] = (
@@ -195,12 +200,12 @@ def _inputs_for(model: Model, lake: Lake, sources: dict[str, DataFrame], mark) -
 def refresh_model(model: Model, lake: Lake, sources: dict[str, DataFrame]) -> str:
     """Build a model on first run, else upsert its new rows; returns what was done."""
     if not lake.exists(model.layer, model.name):
-        lake.replace(model.build(_inputs_for(model, lake, sources, None)), model.layer, model.name, model.partition_by)
+        lake.replace(_built(model, _inputs_for(model, lake, sources, None)), model.layer, model.name, model.partition_by)
         return "built"
     target = lake.read(model.layer, model.name)
     # A target without any time starts from the epoch, as an empty one does.
     mark = target.agg(F.max("updated_at").alias("m")).first()["m"] or datetime.datetime(1970, 1, 1)
-    fresh = model.build(_inputs_for(model, lake, sources, mark))
+    fresh = _built(model, _inputs_for(model, lake, sources, mark))
     # The new rows are built once and then read several times.
     fresh = latest_per_key(fresh, model.keys, [c for c in ("updated_at", "created_at") if c in fresh.columns]).checkpoint()
     if fresh.isEmpty():

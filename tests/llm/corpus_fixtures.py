@@ -1,3 +1,5 @@
+"""Fixtures of the corpus operator tests, imported by each module that uses them."""
+
 import os
 
 import duckdb

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
+from corpus_fixtures import odd_documents, texts
 from mercalake.llm.components import connected_components
 from mercalake.llm.repeated_text import remove_repeated_text, window_runs
 from mercalake.llm.simhash import fingerprint, links, near_copies, one_of_each_group

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_fixtures import odd_documents, texts
 from mercalake.llm.decontaminate import contamination, find_passages, without_contaminated
 from mercalake.llm.licenses import scan_licenses
 from mercalake.llm.line_quality import clean_documents, describe, judge_documents, repeated_words

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import zstandard
 
+from corpus_fixtures import library, odd_documents, texts
 from mercalake.llm.encoding import TextEncoder, tokenizer_definition
 from mercalake.llm.packing import pack_documents, pack_lengths, packed_sequences
 from mercalake.llm.token_counts import MergeCounter, count_tokens

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercalake.llm.word_index import count_terms, count_words, postings, sent_if_small
+from mercalake.session import shared_root
 from mercalake.sources.tables import read_source
 
 # Phrases that name a licence by themselves.
@@ -72,6 +73,7 @@ def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, t
     phrase that names the licence by itself), ``start`` (position of the first word) and ``share``
     of the words that agree. Equal rows of ``documents`` give each place once.
     """
+    shared_root(documents.sparkSession)  # small tables are kept there between the steps
     table = pattern_table(documents.sparkSession, patterns or known_patterns())
     placed = table.select("*", F.posexplode("words").alias("place", "term"))
     counts = count_terms(documents, placed.select("term").distinct().checkpoint(), text)

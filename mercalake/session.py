@@ -35,16 +35,14 @@ def build_session(master: str | None = None, app_name: str = "mercalake",
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
-    It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a machine-local folder:
-    on a cluster every executor must see what the others wrote.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with ``SparkContext.setCheckpointDir``).
+    Where neither is set, it is a folder beside the tables of the session's warehouse, which every
+    executor can reach; jobs never fall back to a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -46,6 +46,9 @@ def laid_out(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequen
     return df.hint("rebalance", *keys) if keys else df
 
 
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
 class Lake:
     """A lake root with one catalog database per layer.
 
@@ -55,6 +58,10 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
         self.spark = spark
+        # A table by day has about a thousand files whatever its size. Unless the session says
+        # otherwise, let several tasks write those of a small one.
+        if spark.conf.get(SMALLEST_TASK, None) is None:
+            spark.conf.set(SMALLEST_TASK, "32k")
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.current: dict[tuple[str, str], str] = {}

@@ -27,7 +27,8 @@ def item_windows(benchmark: DataFrame, key: str = "item_id", text: str = "text",
 
     An item of fewer words is one window; an item without words, or NULL, has none.
     """
-    words = benchmark.select(F.col(key).cast("string").alias("item"), F.array_remove(split_words(F.col(text)), "").alias("words")).where(F.size("words") > 0)
+    words = benchmark.select(F.col(key).cast("string").alias("item"), F.array_remove(split_words(F.col(text)), "").alias("words"))
+    words = words.where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (words.select("item", "words", F.explode(starts).alias("at"))
             .select("item", F.slice("words", F.col("at"), F.lit(window_words)).alias("window"))
@@ -84,13 +85,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, folder: str, key:
     """
     named = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     matches = find_passages(named, benchmark, folder, "text", item_key, item_text)
-    exact = F.when(F.col("exact"), F.struct("start", "length"))
+    if_exact = lambda value: F.when(F.col("exact"), value)
     hits = matches.groupBy("key", "text_hash").agg(
-        F.collect_set(exact).alias("places"), F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items")))))).alias("items"),
+        F.collect_set(if_exact(F.struct("start", "length"))).alias("places"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(if_exact(F.col("items")))))).alias("items"),
         F.size(F.collect_set(F.when(~F.col("exact"), F.struct("start", "items")))).cast("long").alias("n_near"))
     # Positions inside any window, each once.
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
-    hits = hits.select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"), F.size(covered).cast("long").alias("n_hit"), "items", "n_near")
+    hits = hits.select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"),
+                       F.size(covered).cast("long").alias("n_hit"), "items", "n_near")
     words = named.select("key", "text_hash", count_words(F.col("text")).alias("n_words"))
     return words.join(hits, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash")), "left").select(
         F.col("key").alias(key), "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

@@ -66,7 +66,8 @@ def pattern_table(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
+def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, text: str = "text",
+                  min_share: float = MIN_SHARE) -> DataFrame:
     """Places of licence phrases and templates in documents.
 
     Returns the columns of ``documents`` other than the text with ``label``, ``phrase`` (true for a
@@ -112,7 +113,8 @@ def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text")
         F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(phrase, F.col("start"))).cast("long").alias("last_word"),
         F.array_sort(F.collect_set(F.when(phrase, F.col("label")))).alias("base_labels"),
-        F.array_sort(F.collect_set("label")).alias("labels"), F.max("share").alias("score")).withColumnsRenamed({"key": "_key", "text_hash": "_hash"})
+        F.array_sort(F.collect_set("label")).alias("labels"), F.max("share").alias("score"))
+    found = found.withColumnsRenamed({"key": "_key", "text_hash": "_hash"})
     words = named.select("key", "text_hash", count_words(F.col("text")).alias("n_words"))
     none = F.array().cast("array<string>")
     return words.join(found, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash")), "left").select(

@@ -169,7 +169,8 @@ def find_personal_data(documents: DataFrame, text: str = "text", name: str = "sp
     """
     kept = [c for c in documents.columns if c not in (text, name)]
     schema = StructType([documents.schema[c] for c in kept] + [StructField(name, SPANS)])
-    return map_rows(documents.select(text, *kept), lambda: lambda value, *others: (*others, [s._asdict() for s in find_spans(value)]), schema)
+    found = lambda value, *others: (*others, [span._asdict() for span in find_spans(value)])
+    return map_rows(documents.select(text, *kept), lambda: found, schema)
 
 
 def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -164,6 +164,11 @@ def covered(length: int, runs: list[int]) -> np.ndarray:
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
+def _same_text() -> Column:
+    """Whether two tables' rows name the same text; keys may be missing."""
+    return F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin"))
+
+
 def repeated_runs(named: DataFrame) -> DataFrame:
     """Runs of windows (``doc``, ``twin``, ``runs``) that occur earlier, for texts named by ``doc`` and ``twin``."""
     place = ("doc", "twin", "at")
@@ -179,9 +184,10 @@ def repeated_runs(named: DataFrame) -> DataFrame:
                    .withColumn("ahead", several("side_ahead")).withColumn("behind", several("side_behind"))
                    .where("earlier > 0 or ahead or behind").select(*place, "earlier", "ahead", "behind").checkpoint())
     # The first run of each text may still share single windows with others.
-    open_runs = (sorted_runs.where("earlier = 0").groupBy("doc", "twin").agg(F.collect_list(F.struct("at", "ahead", "behind")).alias("runs"))
+    open_runs = (sorted_runs.where("earlier = 0").groupBy("doc", "twin")
+                 .agg(F.collect_list(F.struct("at", "ahead", "behind")).alias("runs"))
                  .withColumnsRenamed({"doc": "_doc", "twin": "_twin"}))
-    texts = named.join(open_runs, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin"))).select("doc", "twin", "text", "runs")
+    texts = named.join(open_runs, _same_text()).select("doc", "twin", "text", "runs")
     windows = map_batches(texts, _windows_of, WINDOW).withColumn("earlier", earlier("content")).where("earlier > 0")
     return (sorted_runs.where("earlier > 0").select(*place).union(windows.select(*place))
             .groupBy("doc", "twin").agg(F.collect_list("at").alias("runs")))
@@ -202,7 +208,7 @@ def remove_repeated_text(documents: DataFrame, key: str = "doc_id", text: str =
     named = documents.select(F.col(key).cast("long").alias("doc"), twin.alias("twin"), F.col(text).alias("text"))
     once = named.dropDuplicates(["doc", "twin"]) if repeated else named
     runs = repeated_runs(once).withColumnsRenamed({"doc": "_doc", "twin": "_twin"})
-    rows = named.join(runs, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin")), "left").select("doc", "text", "runs")
+    rows = named.join(runs, _same_text(), "left").select("doc", "text", "runs")
 
     def cut(doc, value, found):
         content = (value or "").encode()

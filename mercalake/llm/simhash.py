@@ -36,11 +36,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
         return 0
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), "i8", len(words)) + 1)
-    starts = np.concatenate(([0], ends[:-1]))
     n = max(1, len(words) - shingle_words + 1)
+    starts, ends = np.concatenate(([0], ends[:-1]))[:n].tolist(), ends[-n:].tolist()
     ones = np.zeros(64, "i8")
     for at in range(0, n, SHINGLES_AT_ONCE):
-        spans = zip(starts[at:min(n, at + SHINGLES_AT_ONCE)].tolist(), (ends[shingle_words - 1:] if n > 1 else ends[-1:])[at:at + SHINGLES_AT_ONCE].tolist())
+        spans = zip(starts[at:at + SHINGLES_AT_ONCE], ends[at:at + SHINGLES_AT_ONCE])
         hashes = np.array([xxhash.xxh64_intdigest(joined[a:b - 1], HASH_SEED) for a, b in spans], "<u8")
         ones += np.unpackbits(hashes.view("u1").reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype="i8")
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])

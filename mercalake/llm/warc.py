@@ -45,7 +45,8 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
     A revisit has an empty block; its payload's length and digest stay in the header.
     """
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit",
+              "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
               "WARC-Date": date, "WARC-Target-URI": quote(url or "", safe="!#$%&'()*+,/:;=?@[]~"),
               "WARC-Payload-Digest": f"sha1:{digest(payload)}", "Payload-Length": len(payload)}
     if refers_to is not None:
@@ -120,9 +121,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     without a key are responses. If the smallest key is repeated, each of its rows is a response.
     """
     content = F.coalesce(F.col(html), F.lit(""))
-    named = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), content.alias("html"), F.sha1(content.cast("binary")).alias("sha1"))
-    first = (pages.select(F.col(key).cast("long").alias("key"), F.sha1(content.cast("binary")).alias("sha1"))
-             .groupBy("sha1").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").select("sha1", "first"))
+    named = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), content.alias("html"),
+                         F.sha1(content.cast("binary")).alias("sha1"))
+    first = (named.groupBy("sha1").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").select("sha1", "first"))
     refers_to = F.when((F.col("key") > F.col("first")) & (F.octet_length("html") >= min_bytes), F.col("first"))
     rows = named.join(first, "sha1", "left").select("key", "url", "html", refers_to.alias("refers_to"))
 

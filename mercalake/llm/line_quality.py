@@ -23,8 +23,11 @@ REPEAT_WINDOW = 8
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line goes if more documents of its host hold it than this number and this share of the host.
+# A line goes if more documents of its host than this hold it, however large the host is.
 MAX_DOCUMENTS = 10
+# Shorter lines also recur by chance, the more often the larger the host: they go only if more than
+# this share of the host holds them too.
+MIN_LINE_CHARS = 20
 MAX_HOST_SHARE = 0.1
 # A document goes if a smaller share of its words is left.
 MIN_LEFT_SHARE = 0.3
@@ -56,12 +59,16 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def normalised(line: str) -> str:
+    """A line in lower case with single spaces."""
+    return " ".join(line.lower().split())
+
+
 def line_key(line: str) -> int | None:
-    """Hash of a line in lower case with single spaces, as a signed long; None for a blank line."""
-    words = line.lower().split()
-    if not words:
+    """Hash of a normalised line as a signed long; None for a blank line."""
+    if not line:
         return None
-    number = xxhash.xxh64_intdigest(" ".join(words))
+    number = xxhash.xxh64_intdigest(line)
     return number - (1 << 64) if number >> 63 else number
 
 
@@ -69,26 +76,28 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def describe(text: str | None) -> tuple:
-    """The counts of ``COUNTS``, then hash and words of each distinct line."""
+    """The counts of ``COUNTS``, then hash, words and normalised length of each distinct line."""
     if not text:
-        return 0, 0, 0, 0, 0, [], []
-    seen, repeats, lines = set(), 0, {}
+        return 0, 0, 0, 0, 0, [], [], []
+    seen, repeats, lines, chars = set(), 0, {}, {}
     for line in text.split("\n"):
         if not line.strip(SPACE):
             continue
         repeats += line in seen
         seen.add(line)
-        key = line_key(line)
+        plain = normalised(line)
+        key = line_key(plain)
         if key is not None:
             lines[key] = lines.get(key, 0) + len(line.encode().split())
+            chars[key] = len(plain)
     words = text.encode().split()
     return (len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)), repeats,
-            repeated_words(words), list(lines), list(lines.values()))
+            repeated_words(words), list(lines), list(lines.values()), list(chars.values()))
 
 
 def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-                    max_documents: int = MAX_DOCUMENTS, max_host_share: float = MAX_HOST_SHARE,
-                    min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
+                    max_documents: int = MAX_DOCUMENTS, min_line_chars: int = MIN_LINE_CHARS,
+                    max_host_share: float = MAX_HOST_SHARE, min_left_share: float = MIN_LEFT_SHARE) -> DataFrame:
     """Counts and verdict for each row of ``documents``.
 
     Returns ``key``, ``host``, ``text_hash``, the counts, ``removed_lines`` (hashes of the lines to
@@ -100,16 +109,17 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     fields = [documents.schema[key], StructField("host", StringType()), StructField("text_hash", LongType())]
     schema = StructType([*(StructField(f.name if i else "key", f.dataType) for i, f in enumerate(fields)),
                          *(StructField(c, LongType()) for c in COUNTS),
-                         StructField("lines", ArrayType(LongType())), StructField("line_words", ArrayType(LongType()))])
+                         *(StructField(c, ArrayType(LongType())) for c in ("lines", "line_words", "line_chars"))])
     rows = documents.select(text, F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                             F.xxhash64(text).alias("text_hash"))
     described = map_rows(rows, lambda: lambda value, *names: (*names, *describe(value)), schema).checkpoint()
 
     distinct = described.dropDuplicates(["host", "text_hash"])
     hosts = distinct.groupBy("host").agg(F.count("*").alias("n_host"))
-    common = (distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
-              .agg(F.count("*").alias("n_with_line")).where(F.col("n_with_line") > max_documents)
-              .join(hosts, "host").where(F.col("n_with_line") > max_host_share * F.col("n_host")).select("host", "line"))
+    common = (distinct.select("host", F.inline(F.arrays_zip("lines", "line_chars"))).groupBy("host", F.col("lines").alias("line"))
+              .agg(F.count("*").alias("n_with_line"), F.max("line_chars").alias("chars")).where(F.col("n_with_line") > max_documents)
+              .join(hosts, "host").where((F.col("chars") >= min_line_chars) | (F.col("n_with_line") > max_host_share * F.col("n_host")))
+              .select("host", "line"))
     removed = (distinct.select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
                .select("host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
                .join(common, ["host", "line"]).groupBy("host", "text_hash")
@@ -129,7 +139,7 @@ def without_lines(text: str | None, removed: list[int] | None) -> str | None:
     if not text or not removed:
         return text
     gone = set(removed)
-    return "\n".join(line for line in text.split("\n") if line_key(line) not in gone)
+    return "\n".join(line for line in text.split("\n") if line_key(normalised(line)) not in gone)
 
 
 def clean_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:

@@ -52,6 +52,17 @@ def test_common_lines_are_removed_and_depleted_documents_rejected(spark):
     assert cleaned[5] == own(5) and cleaned[300] == f"{menu}\n{own(300)}" and len(cleaned) == 101
 
 
+def test_common_lines_are_removed_however_large_the_source_is(spark):
+    own = lambda n: " ".join(f"w{n}x{i}" for i in range(30))
+    notice = "this notice stands in only a few documents of a large source and says the same to everyone who reads one of them"
+    rows = [(n, own(n) + (f"\n{notice}\nsee below" if n < 11 else ""), "s") for n in range(200)]
+    rows += [(500, f"{notice}\none two three", "s")]  # little of its own
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = {r["doc_id"]: r["text"] for r in clean_documents(documents).collect()}
+    # Short lines may recur by chance and stay.
+    assert cleaned[5] == own(5) + "\nsee below" and 500 not in cleaned and len(cleaned) == 200
+
+
 def test_line_quality_on_odd_rows(odd_documents):
     rows = judge_documents(odd_documents).collect()
     assert len(rows) == 10 and not any(r["kept"] for r in rows)

@@ -108,13 +108,17 @@ def _phones(text: str):
 
 
 def _ibans(text: str):
-    for found in IBAN.finditer(text):
+    resume = 0
+    while found := IBAN.search(text, resume):
+        # The pattern may run on into the next number, so the search goes on behind this one's own end.
+        resume = found.start() + 1
         length, at = IBAN_LENGTHS.get(found[0][:2], 99), 0
         for end, char in enumerate(found[0], 1):
             at += char != " "
             if at == length:
                 if mod97(found[0][:end].replace(" ", "")):
-                    yield found.start(), found.start() + end
+                    resume = found.start() + end
+                    yield found.start(), resume
                 break
 
 

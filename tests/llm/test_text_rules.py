@@ -107,7 +107,16 @@ def test_checksums_and_context_decide():
     assert masked(text, find_spans(text)) == "mail [EMAIL] or [PHONE]."
 
 
-@pytest.mark.parametrize("text", ["1" * 300_000, "a" * 300_000, "1 " * 150_000, "+1(" * 100_000, "a@a." * 75_000, "1." * 150_000])
+def test_account_numbers_side_by_side_are_all_found():
+    # Published sample account numbers.
+    first, second = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    for text in (f"{first} {second}", f"ID12 {first} {second}", f"GB83 WEST {second} {first}"):
+        assert sorted(text[s.start:s.end] for s in find_spans(text) if s.kind == "iban") == [second, first]
+    text = f"{first} {second}."
+    assert masked(text, [s for s in find_spans(text) if s.kind == "iban"]) == "[IBAN] [IBAN]."
+
+
+@pytest.mark.parametrize("text", ["1" * 300_000, "a" * 300_000, "1 " * 150_000, "+1(" * 100_000, "a@a." * 75_000, "1." * 150_000, "GB82 " * 60_000])
 def test_personal_data_takes_linear_time(text):
     find_spans(text)
 

@@ -120,7 +120,10 @@ def _runs_of(batches):
                 continue
             again = np.ones(first.size, bool)
             again[np.unique(bucket * np.uint64(0x9E3779B97F4A7C15) + content, return_index=True)[1]] = False
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])))).reshape(-1, 2)
+            # Stretches end where slices do, so that their number of windows fits into its bits.
+            part = np.where(again, first // SLICE_BYTES + 1, 0)
+            cuts = np.flatnonzero(np.diff(part, prepend=0, append=0))
+            edges = np.stack((cuts[:-1], cuts[1:]), axis=1)[part[cuts[:-1]] > 0]
             start, end = first[edges[:, 0]], (first + count)[edges[:, 1] - 1]
             packed = bucket >> np.uint64(2 * SIDE_BITS) << np.uint64(2 * SIDE_BITS) | ahead << np.uint64(SIDE_BITS) | behind
             # Stretches take no part in the comparison; their text's hash spreads them over the tasks.

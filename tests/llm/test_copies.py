@@ -8,13 +8,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 import corpus_pipeline
 from corpus_fixtures import odd_documents, texts
 from mercalake.llm.components import connected_components
-from mercalake.llm.repeated_text import remove_repeated_text, window_runs
+from mercalake.llm.repeated_text import _runs_of, covered, remove_repeated_text, window_runs
 from mercalake.llm.simhash import fingerprint, links, near_copies, one_of_each_group
 from mercalake.llm.warc import ArchiveWriter, page_record, read_archives, read_records, write_archives
 from mercalake.session import run_folder
@@ -133,6 +134,13 @@ def test_long_texts_are_cut_into_runs_that_cover_each_window_once(monkeypatch):
     assert whole[3].sum() == 4901
 
 
+def test_stretches_of_any_length_are_covered():
+    length = (1 << 24) + 1000
+    batch = pa.RecordBatch.from_pydict({"doc": [1], "twin": [0], "text": ["x" * length]})
+    known = [at for out in _runs_of([batch]) for at, content in zip(out["at"].to_pylist(), out["content"].to_pylist()) if content is None]
+    assert covered(length, known).tolist() == [[1, length]]
+
+
 def test_repeated_text_on_odd_rows(odd_documents):
     rows = remove_repeated_text(odd_documents).collect()
     assert len(rows) == 10 and {r["n_removed"] for r in rows if r["doc_id"] == 5} == {49_999}

@@ -1,8 +1,8 @@
 """Benchmark passages in documents, found through a distributed positional index.
 
-A benchmark item is a set of windows of ten consecutive words. Each window is looked up by its two
-rarest words, as counted over all documents: the postings of the rarest, moved by its place
-in the window, meet those of the second at the same start. Where they do, the whole phrase is
+A benchmark item is a set of windows of ten consecutive words. Each window is looked up by its
+rarest word, as counted over all documents. The postings of that word carry the words around it.
+Where the second rarest stands among them at its own place in the window, the whole phrase is
 compared. Windows whose two rarest words only stand near each other are reported as
 proximity matches.
 

@@ -1,9 +1,9 @@
-"""Licence texts in documents, found through their rarest words.
+"""Licence texts in documents, found through the rarest words of their key phrases.
 
 Every licence is known by a template: a passage of its text or of its usual notice, with a key
 phrase that must be there word for word. The words of the templates are counted over all
-documents; the rarest, those with the highest inverse document frequency, are looked up in the
-documents. Each place found is lined up with the template by relative position. A licence is
+documents; the rarest of each key phrase, that with the highest inverse document frequency, is
+looked up in the documents, so no match can be missed. Each place found is lined up with the template by relative position. A licence is
 reported if enough words agree there and the key phrase is complete.
 """
 
@@ -38,8 +38,6 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
 ]
 MIN_SHARE = 0.8
-# Rare words of a template that are looked up, so that a change to one does not hide the text.
-LOOKED_UP = 3
 
 
 class Pattern(NamedTuple):
@@ -78,14 +76,15 @@ def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, t
     table = pattern_table(documents.sparkSession, patterns or known_patterns())
     placed = table.select("*", F.posexplode("words").alias("place", "term"))
     counts = count_terms(documents, placed.select("term").distinct().checkpoint(), text)
-    # A pattern can only be found if enough of its words occur at all. A phrase is complete or
-    # absent, so its rarest word is enough.
+    # A pattern can only be found if enough of its words occur at all. Its key phrase is complete or
+    # absent, so the rarest word of that is enough.
     known = F.filter("r", lambda w: w["n"] > 0)
     least = F.when(F.col("phrase"), 1.0).otherwise(min_share)
+    in_key = F.filter("r", lambda w: (w["place"] >= F.col("key_at")) & (w["place"] < F.col("key_at") + F.col("key_words")))
     probes = (placed.join(counts, "term").groupBy("pattern", "label", "words", "key_at", "key_words", "phrase")
               .agg(F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("r"))
               .where(F.size(known) >= least * F.size("r"))
-              .withColumn("p", F.explode(F.slice(known, F.lit(1), F.when(F.col("phrase"), 1).otherwise(LOOKED_UP))))
+              .withColumn("p", F.get(in_key, F.lit(0))).where("p.n > 0")
               .select("pattern", "label", "words", "key_at", "key_words", "phrase", "p.place", "p.term")).checkpoint()
     terms = probes.groupBy("term").agg(
         F.max("place").alias("before"), F.max(F.size("words") - 1 - F.col("place")).alias("after")).checkpoint()

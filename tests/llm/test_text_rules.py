@@ -202,3 +202,12 @@ def test_license_templates_allow_small_changes(spark):
     broken = text.replace("free of", "without")
     found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame([(1, text), (2, broken)], "doc_id long, text string")).collect()}
     assert found[1]["labels"] == ["mit"] and found[1]["n_base"] == 0 and found[2]["labels"] == []
+
+
+def test_license_notices_are_found_whichever_other_words_differ(spark):
+    text = ("Permission is hereby granted, free of charge, to any person getting a copy of this software "
+            "and related manual files")
+    # The words that the notice lacks are the rarest here.
+    rows = [(1, text), (2, text), (3, "obtaining associated documentation")]
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["mit"], 2: ["mit"], 3: []}

@@ -1,13 +1,18 @@
 """Collocations and language-model scores against plain Python versions."""
 
 import re
+import zlib
 from collections import Counter
 from fractions import Fraction
+from math import exp, isclose, log, log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_fixtures import odd_documents
 from mercalake.llm.collocations import collocations, phrase_counts
+from mercalake.llm.word_lattice import arcs, expected_pieces, forward, score_documents, starting_weights, word_lattice_query
+from mercalake.session import run_folder
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -68,3 +73,65 @@ def test_overlapping_occurrences_count(spark):
 def test_collocations_of_odd_and_empty_tables(spark, odd_documents):
     assert collocations(odd_documents, lang="source", min_count=2).count() >= 1
     assert collocations(odd_documents.limit(0), lang="source").collect() == []
+
+
+def segmentations(word, weights):
+    """Every way to write a word as pieces."""
+    if not word:
+        yield ()
+    for end in range(1, len(word) + 1):
+        if word[:end] in weights:
+            yield from ((word[:end], *rest) for rest in segmentations(word[end:], weights))
+
+
+def test_forward_recursion_sums_over_all_segmentations():
+    weights = {p: log(w) for p, w in [(b"a", .2), (b"b", .1), (b"ab", .3), (b"ba", .1), (b"aba", .05), (b" ", .05), (b" a", .2)]}
+    for word in (b" a", b" abab", b" babaab", b"aaaa"):
+        ways = [(s, exp(sum(weights[p] for p in s))) for s in segmentations(word, weights)]
+        total = sum(w for _, w in ways)
+        assert isclose(exp(forward(arcs(word, weights, 3))[-1]), total)
+        plain, found = Counter(), Counter()
+        for pieces, share in ways:
+            for p in pieces:
+                plain[p] += share / total
+        for piece, share in expected_pieces(word, weights, 3):
+            found[piece] += share
+        assert plain.keys() == found.keys() and all(isclose(plain[p], found[p]) for p in plain)
+
+
+def test_starting_weights_are_probabilities_and_reach_every_byte():
+    weights = starting_weights()
+    assert isclose(sum(map(exp, weights.values())), 1) and all(bytes([b]) in weights for b in range(256))
+    assert weights[b" the"] > weights[b" these"] > weights[b"\xff"]
+
+
+def plain_scores(rows):
+    """Base columns of each document, from counts in a dictionary."""
+    tokens = [(k, [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None]) for k, t in rows]
+    held = [k is not None and zlib.crc32(str(k).encode()) % 7 == 2 for k, _ in rows]
+    counts = Counter(w for (_, ws), h in zip(tokens, held) if not h for w in ws)
+    n, v = sum(counts.values()), len(counts)
+    return [(k, h, len(ws), sum(counts[w] > 0 for w in ws), n, round(sum(log10((counts[w] + 1) / (n + v + 1)) for w in ws), 6))
+            for (k, ws), h in zip(tokens, held)]
+
+
+def test_base_scores_equal_those_of_a_plain_count(spark, odd_documents, monkeypatch):
+    monkeypatch.setattr("mercalake.llm.word_lattice.BLOCK_BYTES", 2000)
+    rows = [(r.doc_id, r.text) for r in odd_documents.collect()] + [(n, f"word number {n} and the word before it {n - 1}") for n in range(10, 200)]
+    folder = run_folder(spark, "made_up")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = [(r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in word_lattice_query(spark, folder).collect()]
+    assert sorted(found, key=repr) == sorted(plain_scores(rows), key=repr)
+
+
+def test_scores_are_probabilities_of_words_and_prefer_the_language_learnt(spark, odd_documents):
+    train = [(n, "the cat sat on the mat and the dog sat on the cat", False) for n in range(20)]
+    ask = [(100, "the dog sat on the mat", True), (101, "mat the on sat zyx qqj", True), (102, None, True), (103, "x" * 100_000, True)]
+    found = {r.doc_id: r for r in score_documents(spark.createDataFrame(train + ask, "doc_id long, text string, held boolean"), held_out=F.col("held")).collect()}
+    assert found[101].score < found[100].score < found[102].score < 0 and found[103].score < -1000
+    # Nothing was learnt from what was held out.
+    assert found[100].train_tokens == 20 * 14
+    odd = score_documents(odd_documents)
+    assert odd.count() == odd_documents.count() and odd.where("score is null or score > 0").count() == 0
+    assert score_documents(odd_documents, held_out=F.lit(True)).where("n_known > 0 or train_tokens > 0").count() == 0
+    assert score_documents(odd_documents.limit(0)).collect() == []

@@ -66,6 +66,7 @@ def cut_by_prefix(levels: list[Level], words: pa.Array, n_ranges: int) -> Iterat
     hashes = np.fromiter((xxhash.xxh32_intdigest(w) for w in words.to_pylist()), "u8", len(words))
     first, second, _ = levels[0]
     range_of = (hashes[first] * np.uint64(31) + np.append(hashes, np.uint64(7))[second]) % np.uint64(n_ranges)
+    range_of = range_of.astype(np.min_scalar_type(n_ranges))
     sorted_levels, edges, place = [], [], None
     for depth, (parent, label, weight) in enumerate(levels):
         if depth:
@@ -73,16 +74,19 @@ def cut_by_prefix(levels: list[Level], words: pa.Array, n_ranges: int) -> Iterat
             range_of, parent = range_of[parent], place[parent]
         order = np.argsort(range_of, kind="stable")
         sorted_levels.append((parent[order], label[order], weight[order]))
-        edges.append(np.searchsorted(range_of[order], np.arange(n_ranges + 1, dtype="u8")))
+        edges.append(np.searchsorted(range_of[order], np.arange(n_ranges + 1)))
         place = np.empty(len(order), "i8")
         place[order] = np.arange(len(order))
     for r in np.flatnonzero(np.diff(edges[0])):
         parts = [tuple(column[e[r]:e[r + 1]] for column in level) for level, e in zip(sorted_levels, edges)]
-        used = np.unique(np.concatenate([parts[0][0], *(label for _, label, _ in parts)]))
-        used = used[used < len(words)]
-        renumbered = [(np.searchsorted(used, parent) if not depth else parent - edges[depth - 1][r],
-                       np.searchsorted(used, label), weight) for depth, (parent, label, weight) in enumerate(parts)]
-        yield int(r), words.take(pa.array(used)), renumbered
+        used = np.zeros(len(words) + 1, bool)
+        for numbers in (parts[0][0], *(label for _, label, _ in parts)):
+            used[numbers] = True
+        used[-1] = False
+        number = np.cumsum(used) - used
+        renumbered = [(parent - edges[depth - 1][r] if depth else number[parent], number[label], weight)
+                      for depth, (parent, label, weight) in enumerate(parts)]
+        yield int(r), words.take(pa.array(np.flatnonzero(used))), renumbered
 
 
 def to_bytes(words: pa.Array, levels: list[Level]) -> bytes:

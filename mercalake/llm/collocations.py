@@ -25,7 +25,7 @@ from mercalake.sources.tables import read_source
 
 BREAKS = "[.,;:!?\n-\r]+"
 MAX_WORDS = 4
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 
 MIN_COUNT = 30
 # A phrase goes if a longer one accounts for this percentage of its occurrences.
@@ -183,8 +183,8 @@ def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang",
     rows = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     automata = map_batches(rows, build, "lang string, prefix_range int, automaton binary")
     merged = automata.groupBy("lang", "prefix_range").applyInArrow(merge, "lang string, phrase string, n_words int, n long")
-    totals = merged.where("n_words = 0").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
-    return merged.where("n_words > 0").union(totals)
+    # Each phrase has one row already; the numbers of words come from all ranges.
+    return merged.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT,

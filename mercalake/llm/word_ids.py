@@ -33,8 +33,14 @@ def number_words(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     lists = pc.ascii_split_whitespace(pc.fill_null(pc.ascii_lower(texts), ""))
-    words, text = lists.flatten(), pc.list_parent_indices(lists)
-    present = pc.not_equal(words, "")
-    coded = words.filter(present).dictionary_encode()
-    n_words = np.bincount(text.filter(present).to_numpy(zero_copy_only=False), minlength=len(texts))
-    return coded.indices.to_numpy(zero_copy_only=False).astype("i8"), n_words, coded.dictionary
+    edges, coded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
+    numbers, words, n_words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary, np.diff(edges).astype("i8")
+    # White space at either end of a text leaves an empty word there.
+    empty = pc.index(words, "").as_py()
+    if empty >= 0:
+        at = np.flatnonzero(numbers == empty)
+        n_words -= np.bincount(np.searchsorted(edges, at + edges[0], "right") - 1, minlength=len(texts))
+        numbers = np.delete(numbers, at)
+        numbers = numbers - (numbers > empty)
+        words = pa.concat_arrays([words[:empty], words[empty + 1:]])
+    return numbers.astype("i8"), n_words, words

@@ -11,7 +11,7 @@ the target's high-water mark (its largest ``updated_at``) and upserts them by th
 model's key. Only the driving table is watched, by design of the models: a renamed
 person does not reach gold rows of old orders until those orders change. Partitioned
 targets rewrite only the partitions the new rows touch, including the old partition of
-a row whose sale date moved; an emptied partition is dropped from the catalog. Columns that a
+a row whose sale date moved. Columns that a
 source has gained are added to the stored table, where older rows hold NULL.
 
 Joins carry no hints: adaptive execution measures each side at run time, broadcasts what is
@@ -21,7 +21,9 @@ small and splits skewed keys (a key account placing many orders, a best-selling
 from __future__ import annotations
 
 import datetime
+import itertools
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,7 +215,6 @@ def refresh_model(model: Model, lake: Lake, sources: dict[str, DataFrame]) -> st
     if not model.partition_by:
         lake.replace(merge_evolve_schema(target, fresh, model.keys), model.layer, model.name)
         return "merged"
-    lake.add_columns(fresh, model.layer, model.name)
     _upsert_partitions(lake, model, fresh)
     return "merged"
 
@@ -222,9 +223,8 @@ def _upsert_partitions(lake: Lake, model: Model, fresh: DataFrame) -> None:
     """Rewrite only the partitions touched by ``fresh``: its own and those its keys leave.
 
     The touched values (at most one for each day of the calendar) stand in the plan as literals, so
-    no other partition's files are read for the rewrite. Emptied partitions are dropped before
-    the new rows are written: after a stop in between, the next run finds the rows missing and
-    loads them again, where the other order could leave a moved row in both places.
+    no other partition's files are read for the rewrite. A row that moves leaves its old partition in the same
+    step that brings it to the new one.
     """
     target, (part,) = lake.read(model.layer, model.name), model.partition_by
     # A row keeps its key when its day changes, so the day itself does not identify it.
@@ -236,17 +236,22 @@ def _upsert_partitions(lake: Lake, model: Model, fresh: DataFrame) -> None:
     touched = arriving | leaving
     within = F.col(part).isin([d for d in touched if d is not None]) | (F.col(part).isNull() if None in touched else F.lit(False))
     kept = target.where(within).join(changed, replaced, "left_anti")
-    emptied = leaving - arriving
-    if emptied:
-        emptied -= days(kept)
-    if emptied:
-        lake.drop_partitions(model.layer, model.name, [{part: d} for d in emptied])
-    lake.overwrite_partitions(kept.unionByName(fresh, allowMissingColumns=True), model.layer, model.name)
+    lake.overwrite_partitions(kept.unionByName(fresh, allowMissingColumns=True), model.layer, model.name,
+                              emptied=[{part: d} for d in leaving])
 
 
 def refresh(lake: Lake, sources: dict[str, DataFrame], models: Sequence[Model] = MODELS) -> dict[str, str]:
-    """Refresh every model in order, bronze to gold; returns what happened to each."""
-    return {f"{m.layer}.{m.name}": refresh_model(m, lake, sources) for m in models}
+    """Refresh every model, bronze to gold; returns what happened to each.
+
+    Models of one layer do not read each other. They run side by side, so that the many small files of one
+    table are written while another waits for the catalog.
+    """
+    done = {}
+    for layer, group in itertools.groupby(models, key=lambda m: m.layer):
+        group = list(group)
+        with ThreadPoolExecutor(len(group)) as together:
+            done |= zip((f"{layer}.{m.name}" for m in group), together.map(lambda m: refresh_model(m, lake, sources), group))
+    return done
 
 
 # Entry functions over a folder of source tables

@@ -108,10 +108,7 @@ def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lak
                 lake.replace(fresh, "gold", "itens_by_person", ("bucket",))
                 return
             kept = lake.read("gold", "itens_by_person").where(F.col("bucket").isin(hit)).join(touched, "id_pedido", "left_anti")
-            merged = kept.unionByName(fresh).checkpoint()
-            lake.overwrite_partitions(merged, "gold", "itens_by_person")
-            left = {r[0] for r in merged.select("bucket").distinct().collect()}
-            lake.drop_partitions("gold", "itens_by_person", [{"bucket": b} for b in hit if b not in left])
+            lake.overwrite_partitions(kept.unionByName(fresh), "gold", "itens_by_person", emptied=[{"bucket": b} for b in hit])
 
         queries.append(stream.writeStream.foreachBatch(apply)
                        .option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(**trigger).start())

@@ -60,6 +60,23 @@ ORDERS_IMAGE = T.StructType([
     T.StructField("updated_at", T.LongType()),
 ])
 
+ITEMS_IMAGE = T.StructType([
+    T.StructField("id_pedido", T.LongType()),
+    T.StructField("id_produto", T.LongType()),
+    T.StructField("qtde", T.IntegerType()),
+    T.StructField("valor_total", T.DecimalType(38, 10)),
+    T.StructField("created_at", T.LongType()),
+    T.StructField("updated_at", T.LongType()),
+])
+AUDIT_IMAGE = T.StructType([
+    T.StructField("id_pedido", T.LongType()),
+    T.StructField("dispositivo", T.StringType()),
+    T.StructField("geohash", T.StringType()),
+    T.StructField("telefone", T.StringType()),
+    T.StructField("created_at", T.LongType()),
+    T.StructField("updated_at", T.LongType()),
+])
+
 MESSAGE_KEYS = ("topico", "particao", "deslocamento")
 
 
@@ -153,6 +170,21 @@ def typed_orders(image: str) -> list[Column]:
     ]
 
 
+def _times(image: str) -> list[Column]:
+    return [epoch_micros_to_timestamp(F.col(f"{image}.{c}")).alias(c) for c in ("created_at", "updated_at")]
+
+
+def typed_items(image: str) -> list[Column]:
+    """Typed columns of order lines from an image struct column; amounts rounded half-up to cents."""
+    return [*(F.col(f"{image}.{c}").alias(c) for c in ("id_pedido", "id_produto", "qtde")),
+            F.round(F.col(f"{image}.valor_total"), 2).cast("decimal(10,2)").alias("valor_total"), *_times(image)]
+
+
+def typed_audit(image: str) -> list[Column]:
+    """Typed columns of audit rows from an image struct column."""
+    return [*(F.col(f"{image}.{c}").alias(c) for c in ("id_pedido", "dispositivo", "geohash", "telefone")), *_times(image)]
+
+
 def latest_state(events: DataFrame, key: str = "key", seq: str = "lsn") -> DataFrame:
     """The last event per key by ``seq``, with keys whose last event is a delete removed.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from mercalake.functions.dates import utc_date_of_millis
 from mercalake.operators import cdc as C
+from mercalake.operators.buckets import in_buckets, touched_buckets, within
 from mercalake.operators.incremental import sort_key
 from mercalake.plans.cdc_jobs import ORDER_EVENTS_SQL
 from mercalake.session import run_folder
@@ -70,10 +71,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeptTable:
-    """A shop table whose current rows are kept from its change events."""
+    """A shop table whose current rows are kept from its change events.
+
+    ``typed`` gives the columns of a row image, those of the key first.
+    """
     source: str
     image: StructType
     typed: Callable[[str], list[Column]]
+    keys: tuple[str, ...] = ("id",)
 
     @property
     def name(self) -> str:
@@ -82,18 +87,26 @@ class KeptTable:
 
 PEOPLE = KeptTable("pessoas", C.PEOPLE_IMAGE, C.typed_people)
 ORDERS = KeptTable("pedidos", C.ORDERS_IMAGE, C.typed_orders)
+ITEMS = KeptTable("itens_pedidos", C.ITEMS_IMAGE, C.typed_items, ("id_pedido", "id_produto"))
+AUDIT = KeptTable("auditoria_pedidos", C.AUDIT_IMAGE, C.typed_audit, ("id_pedido",))
 
 
 def latest_changes(batch: DataFrame, table: KeptTable) -> DataFrame:
     """The newest event per key in a batch of messages, as a state row (deletes as markers)."""
-    ev = C.table_events(batch, table.source, table.image).where(F.col("key").isNotNull())
-    latest = ev.groupBy("key").agg(F.max_by(F.struct("op", "lsn", "after"), sort_key("lsn")).alias("e"))
-    _, *fields = table.typed("e.after")
-    return latest.select(F.col("key").alias("id"), F.col("e.lsn").alias("lsn"),
-                         (F.col("e.op") == "d").alias("deleted"), *fields)
+    return changes_in(C.envelope_rows(batch), table)
+
+
+def changes_in(rows: DataFrame, table: KeptTable) -> DataFrame:
+    """As ``latest_changes``, for messages that are parsed already."""
+    events = C.with_images(rows.where(F.col("tabela") == table.source), table.image)
+    keys = [F.when(F.col("op") == "d", F.col(f"before.{k}")).otherwise(F.col(f"after.{k}")).alias(k) for k in table.keys]
+    latest = events.select(*keys, "op", "lsn", "after").dropna(subset=list(table.keys)).groupBy(*table.keys) \
+        .agg(F.max_by(F.struct("op", "lsn", "after"), sort_key("lsn")).alias("e"))
+    return latest.select(*table.keys, F.col("e.lsn").alias("lsn"), (F.col("e.op") == "d").alias("deleted"),
+                         *table.typed("e.after")[len(table.keys):])
 
 
-def merge_state(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+def merge_state(current: DataFrame | None, changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Per key, the row with the highest lsn of the current state and the changes.
 
     Taking the maximum makes the merge idempotent: replaying a batch, or an event older
@@ -101,39 +114,39 @@ def merge_state(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     insert from reviving the key.
     """
     both = changes if current is None else current.select(*changes.columns).unionByName(changes)
-    rest = [c for c in changes.columns if c != "id"]
-    return both.groupBy("id").agg(F.max_by(F.struct(*rest), sort_key("lsn")).alias("s")).select("id", "s.*")
+    rest = [c for c in changes.columns if c not in keys]
+    return both.groupBy(*keys).agg(F.max_by(F.struct(*rest), sort_key("lsn")).alias("s")).select(*keys, "s.*")
+
+
+def keep_current(lake, layer: str, table: KeptTable, changes: DataFrame) -> None:
+    """Upsert state rows with their ``bucket`` into the stored table, rewriting only their buckets."""
+    if not lake.exists(layer, table.name):
+        lake.replace(changes, layer, table.name, ("bucket",))
+        return
+    current = within(lake.read(layer, table.name), touched_buckets(changes))
+    lake.overwrite_partitions(merge_state(current, changes, table.keys), layer, table.name)
 
 
 def start_apply(messages: DataFrame, lake, checkpoint: str, table: KeptTable, buckets: int = 16,
                 trigger: dict | None = None):
     """Keep a table of the silver layer current from the change stream, one upsert per micro-batch.
 
-    The state is partitioned by a hash bucket of the id; a batch rewrites only the buckets its keys
-    fall in. ``buckets`` bounds the number of parallel writers, so it should grow with the table. Each
+    The state is partitioned by a hash bucket of the first key column; a batch rewrites only the buckets its
+    keys fall in. ``buckets`` bounds the number of parallel writers, so it should grow with the table. Each
     key keeps its last lsn and a deleted marker.
     """
-    trigger = trigger or {"availableNow": True}
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = latest_changes(batch, table).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))).checkpoint()
-        if changes.isEmpty():
-            return
-        if not lake.exists("silver", table.name):
-            lake.replace(changes, "silver", table.name, ("bucket",))
-            return
-        # At most ``buckets`` numbers; as literals they keep other buckets' files from being read.
-        touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-        current = lake.read("silver", table.name).where(F.col("bucket").isin(touched))
-        lake.overwrite_partitions(merge_state(current, changes), "silver", table.name)
+        changes = in_buckets(latest_changes(batch, table), table.keys[0], buckets).checkpoint()
+        if not changes.isEmpty():
+            keep_current(lake, "silver", table, changes)
 
     return (messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def current_rows(lake, table: KeptTable) -> DataFrame:
+def current_rows(lake, table: KeptTable, layer: str = "silver") -> DataFrame:
     """Present keys of a kept table."""
-    return lake.read("silver", table.name).where(~F.col("deleted")).drop("lsn", "deleted", "bucket")
+    return lake.read(layer, table.name).where(~F.col("deleted")).drop("lsn", "deleted", "bucket")
 
 
 # Redelivery removal
@@ -197,6 +210,11 @@ def cdc_apply_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _applied(spark, tables_dir, "cdc_vendas", ORDERS)
 
 
+def order_item_upserts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current order lines, kept from the change stream by order and product."""
+    return _applied(spark, tables_dir, "cdc_vendas", ITEMS)
+
+
 def cdc_stream_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the change stream's copies and return those that are not redeliveries."""
     root = run_folder(spark, "dedup")
@@ -237,3 +255,17 @@ CDC_APPLY_ORDERS_SQL = ORDER_EVENTS_SQL + """
 SELECT id, id_pessoa, sold AS dt_venda, valor_total, created_at, updated_at FROM ty
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1 AND op <> 'd'
 """
+
+ORDER_ITEM_UPSERTS_SQL = """
+WITH m AS (SELECT *, CASE WHEN valor IS NOT NULL AND json_valid(valor) THEN CAST(valor AS JSON) END AS j FROM cdc_vendas),
+e AS (SELECT CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN json_extract(j, '$.payload') ELSE j END AS env FROM m),
+ev AS (SELECT env ->> '$.op' AS op, CAST(env ->> '$.source.lsn' AS BIGINT) AS lsn,
+              CASE WHEN env ->> '$.op' = 'd' THEN json_extract(env, '$.before') ELSE json_extract(env, '$.after') END AS a
+       FROM e WHERE json_type(env) = 'OBJECT' AND env ->> '$.op' IS NOT NULL AND env ->> '$.source.table' = 'itens_pedidos'),
+l AS (SELECT *, CAST(a ->> '$.id_pedido' AS BIGINT) AS id_pedido, CAST(a ->> '$.id_produto' AS BIGINT) AS id_produto FROM ev)
+SELECT id_pedido, id_produto, CAST(a ->> '$.qtde' AS INTEGER) AS qtde,
+       CAST(round(CAST(a ->> '$.valor_total' AS DECIMAL(20,6)), 2) AS DECIMAL(10,2)) AS valor_total,
+       make_timestamp(CAST(a ->> '$.created_at' AS BIGINT)) AS created_at, make_timestamp(CAST(a ->> '$.updated_at' AS BIGINT)) AS updated_at
+FROM l WHERE id_pedido IS NOT NULL AND id_produto IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_pedido, id_produto ORDER BY lsn DESC) = 1 AND op <> 'd'
+"""

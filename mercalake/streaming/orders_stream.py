@@ -1,11 +1,11 @@
 """Orders, items and audit rows carried through bronze and silver to gold as they stream in,
 and fraud flags raised per order in near real time.
 
-Gold is keyed by (order, product). Each micro-batch adds its rows to bronze and recomputes the gold
-rows of every order it touches from all bronze rows of those orders, so an item or audit row that
+Gold is keyed by (order, product). Each micro-batch adds its rows to bronze and rebuilds the silver facts and the
+gold rows of every order it touches from all bronze rows of those orders, so an item or audit row that
 arrives after its order still reaches gold. Bronze keeps each batch in a partition of its own, so a
-batch that runs again after a crash replaces its rows. Bronze and gold are also split by a hash bucket
-of the order id; a batch reads and rewrites only the buckets of the orders it touches.
+batch that runs again after a crash replaces its rows; older batches are merged. All tables are also split by a hash
+bucket of the order id; a batch reads and rewrites only the buckets of the orders it touches.
 
 The fraud flags keep one small state per person (last device and the position of the order it came
 from) with ``applyInPandasWithState`` and flag an order as soon as it arrives. An order older than the
@@ -19,11 +19,12 @@ import threading
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mercalake.functions.text import geohash_cell, normalized_device
+from mercalake.operators.buckets import in_buckets, rebuild, touched_buckets, within
 from mercalake.operators.incremental import latest_per_key, sort_key
 from mercalake.plans import medallion as M
 from mercalake.plans.fraud import ALLOWED_STATES, with_device_change
@@ -31,29 +32,32 @@ from mercalake.session import run_folder
 from mercalake.sources.tables import read_source, stream_source
 
 GOLD_KEY = ("id_pedido", "id_produto")
-BRONZE_FOR = {"pedidos": "pedidos", "itens_pedidos": "itens_pedidos", "auditoria_pedidos": "auditoria_pedidos"}
+BRONZE_FOR = ("pedidos", "itens_pedidos", "auditoria_pedidos")
+FACTS, GOLD = ("silver", "fato_pedidos"), ("gold", "itens_by_person")
+# Bronze keeps the rows of about so many batches apart before it merges them, under one number.
+BATCHES_APART = 20
+MERGED = -1
 
 
-def order_bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
-
-
-def gold_for_orders(lake, order_ids: DataFrame, hit: list[int], people: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Gold rows of the given orders, from all their bronze rows; the orders lie in the buckets ``hit``."""
+def order_facts(lake, order_ids: DataFrame, hit: list[int]) -> DataFrame:
+    """Silver facts of the given orders, from all their bronze rows; the orders lie in the buckets ``hit``."""
     ids = order_ids.select("id_pedido").distinct()
-    bronze = lambda name: lake.read("bronze", name).where(F.col("bucket").isin(hit)).drop("bucket", "batch")
-    orders = bronze("pedidos").withColumnRenamed("id", "id_pedido").join(ids, "id_pedido", "left_semi")
-    orders = latest_per_key(orders, ["id_pedido"], ["updated_at", "created_at"])
-    items = bronze("itens_pedidos").join(ids, "id_pedido", "left_semi")
-    items = latest_per_key(items, list(GOLD_KEY), ["created_at", "valor_total"])
+    bronze = lambda name: within(lake.read("bronze", name), hit).drop("bucket", "batch")
+    orders = bronze("pedidos").join(ids.withColumnRenamed("id_pedido", "id"), "id", "left_semi")
+    items = latest_per_key(bronze("itens_pedidos").join(ids, "id_pedido", "left_semi"), list(GOLD_KEY), ["created_at", "valor_total"])
     audit = _latest_audit(bronze("auditoria_pedidos").join(ids, "id_pedido", "left_semi"))
-    fact = orders.select("id_pedido", "id_pessoa", F.col("dt_venda").cast("date").alias("dt_venda"), "updated_at") \
-        .join(items.select("id_pedido", "id_produto", F.coalesce("valor_total", F.lit(0).cast("decimal(10,2)")).alias("total")),
-              "id_pedido") \
-        .join(audit.select("id_pedido", "dispositivo", "geohash"), "id_pedido")
-    dims_p = M.dim_people(people).select(F.col("id").alias("id_pessoa"), "nome", "sexo", "dt_nasc")
-    dims_pr = M.dim_products(products, categories).select(F.col("id").alias("id_produto"), "cat_desc", "descricao")
-    return fact.join(dims_pr, "id_produto").join(dims_p, "id_pessoa").select(*M.GOLD_COLUMNS)
+    return M.fact_orders(latest_per_key(orders, ["id"], ["updated_at", "created_at"]), items, audit)
+
+
+def merge_batches(lake, name: str, batch_id: int, limit: int) -> None:
+    """Put the rows of finished batches together once a bronze table has more than ``limit`` partitions.
+
+    The present batch stays apart: if it runs again, its rows must be found and replaced.
+    """
+    finished = [p for p in lake.partitions("bronze", name) if int(p["batch"]) != batch_id]
+    if len(finished) > limit:
+        rows = lake.read("bronze", name).where(F.col("batch") != batch_id).withColumn("batch", F.lit(MERGED))
+        lake.overwrite_partitions(rows, "bronze", name, emptied=[{"batch": p["batch"], "bucket": p["bucket"]} for p in finished])
 
 
 def _latest_audit(audit: DataFrame) -> DataFrame:
@@ -90,25 +94,21 @@ def start_orders_to_gold(spark: SparkSession, streams: dict[str, DataFrame], lak
                 upsert(batch, batch_id, name, key)
 
         def upsert(batch: DataFrame, batch_id: int, name: str, key: str) -> None:
-            rows = batch.select("*", order_bucket(key, buckets), F.lit(batch_id).alias("batch")).checkpoint()
+            rows = in_buckets(batch, key, buckets).withColumn("batch", F.lit(batch_id)).checkpoint()
             if rows.isEmpty():
                 return
             if lake.exists("bronze", name):
                 lake.overwrite_partitions(rows, "bronze", name)
+                merge_batches(lake, name, batch_id, BATCHES_APART * buckets)
             else:
                 lake.replace(rows, "bronze", name, ("batch", "bucket"))
             if not all(lake.exists("bronze", other) for other in BRONZE_FOR):
                 return
-            touched = rows.select(F.col(key).alias("id_pedido")).distinct()
-            # At most ``buckets`` numbers; as literals they keep other buckets' files from being read.
-            hit = [r[0] for r in rows.select("bucket").distinct().collect()]
-            fresh = gold_for_orders(lake, touched, hit, statics["pessoas"], statics["produtos"], statics["categorias"]) \
-                .select("*", order_bucket("id_pedido", buckets))
-            if not lake.exists("gold", "itens_by_person"):
-                lake.replace(fresh, "gold", "itens_by_person", ("bucket",))
-                return
-            kept = lake.read("gold", "itens_by_person").where(F.col("bucket").isin(hit)).join(touched, "id_pedido", "left_anti")
-            lake.overwrite_partitions(kept.unionByName(fresh), "gold", "itens_by_person", emptied=[{"bucket": b} for b in hit])
+            touched, hit = rows.select(F.col(key).alias("id_pedido")).distinct(), touched_buckets(rows)
+            rebuild(lake, FACTS, in_buckets(order_facts(lake, touched, hit), "id_pedido", buckets), "id_pedido", touched, hit)
+            facts = within(lake.read(*FACTS), hit).join(touched, "id_pedido", "left_semi")
+            gold = M.items_by_person(facts, M.dim_products(statics["produtos"], statics["categorias"]), M.dim_people(statics["pessoas"]))
+            rebuild(lake, GOLD, in_buckets(gold, "id_pedido", buckets), "id_pedido", touched, hit)
 
         queries.append(stream.writeStream.foreachBatch(apply)
                        .option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(**trigger).start())

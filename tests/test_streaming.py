@@ -123,6 +123,17 @@ def test_orders_to_gold_converges_when_parts_arrive_late(spark):
     assert_same(got, duck(folder).execute(orders_stream.STREAM_ORDERS_TO_GOLD_SQL).df())
 
 
+def test_finished_batches_are_merged_without_a_change_of_rows(spark):
+    lake = new_lake(spark, "merged")
+    rows = spark.range(60).selectExpr("id", "id % 2 as bucket", "id % 6 as batch")
+    lake.replace(rows, "bronze", "pedidos", ("batch", "bucket"))
+    orders_stream.merge_batches(lake, "pedidos", 5, 100)
+    assert len(lake.partitions("bronze", "pedidos")) == 6
+    orders_stream.merge_batches(lake, "pedidos", 5, 4)
+    assert {(p["batch"], p["bucket"]) for p in lake.partitions("bronze", "pedidos")} == {("-1", "0"), ("-1", "1"), ("5", "1")}
+    assert sorted(r.id for r in lake.read("bronze", "pedidos").collect()) == list(range(60))
+
+
 def _flags(spark, source, schema, folder, root):
     flags = orders_stream.flag_stream(_stream(spark, source, schema), read_source(spark, folder, "auditoria_pedidos"), read_source(spark, folder, "celulas"))
     q = (flags.writeStream.format("parquet").option("path", f"{root}/flags").option("checkpointLocation", f"{root}/progress")

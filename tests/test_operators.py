@@ -16,7 +16,7 @@ from mercalake.operators.quality import key_violations, quality_gate, sparse_day
 from mercalake.operators.sampling import sample_n
 from mercalake.operators.sequence import next_non_null, previous_non_null, previous_row, rows_before
 from mercalake.session import run_folder
-from mercalake.sources.delimited import delimited_scan, write_delimited
+from mercalake.sources.delimited import delimited_scan, strip_cr, write_delimited
 
 
 def test_exact_age_birthdays_and_leap_day(spark):
@@ -222,8 +222,8 @@ def test_sample_is_repeatable_and_exact(spark):
     assert a == b and len(a) == 5 and len(set(a)) == 5
 
 
-def test_delimited_round_trip_keeps_padding_empty_and_null(spark, tmp_path):
-    rows = [(1, "  Ana ; Maria ", "", None), (2, 'Zé "Pequeno"', None, "x")]
+def test_delimited_round_trip_keeps_padding_empty_null_and_line_breaks(spark, tmp_path):
+    rows = [(1, "  Ana ; Maria ", "", None), (2, 'Zé "Pequeno"', None, "x"), (3, "two\nlines\r\n", "\\N", "\\n \\s\\"), (4, "\r", '"\n"', "\\\\")]
     df = spark.createDataFrame(rows, "id long, nome string, a string, b string")
     path = str(tmp_path / "raw")
     write_delimited(df, path)
@@ -231,6 +231,11 @@ def test_delimited_round_trip_keeps_padding_empty_and_null(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",), ("\ra",)], "t string")
+    assert [r[0] for r in lines.select(strip_cr(F.col("t"))).collect()] == ["a", "a\r", "a", "\ra"]
+
+
 def test_numbering_is_exact_for_many_wide_rows_once_written(spark):
     n, out = 1_000_000, run_folder(spark, "numbered")
     wide = spark.range(n).select((F.col("id") * 7919 % 1_000_003).alias("id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("text"))

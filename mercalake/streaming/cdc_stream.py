@@ -151,29 +151,66 @@ def current_rows(lake, table: KeptTable, layer: str = "silver") -> DataFrame:
 
 # Redelivery removal
 
+COPIES = ("silver", "mensagens_unicas")
 COPY_COLUMNS = ("topico", "lsn", "particao", "deslocamento", "recebido_em")
 
 
-def start_copies(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Land the identity and arrival time of every parsed message, each exactly once.
+def millis(duration: str) -> Column:
+    """The milliseconds of an interval such as ``2 hours``."""
+    return F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {duration})")
 
-    The stream holds no state of its own: nothing can expire too early or be dropped as late.
+
+def judged_copies(copies: DataFrame, delay: str) -> DataFrame:
+    """``copies`` with ``kept``: whether no other copy of the event (topic, lsn) arrived within ``delay`` before it.
+
+    A copy is compared with the one that arrived just before it, kept or not, whatever the order in
+    which the stream saw them. The first copy of an event is always kept.
     """
-    rows = C.envelopes(messages).withColumn("lsn", F.col("env.source.lsn")).select(*COPY_COLUMNS)
-    return (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    before = F.lag("recebido_em").over(Window.partitionBy("topico", "lsn").orderBy("recebido_em", "particao", "deslocamento"))
+    return copies.withColumn("_before", before).withColumn(
+        "kept", F.col("_before").isNull() | (F.col("recebido_em") - F.col("_before") > millis(delay))).drop("_before")
 
 
-def without_redeliveries(copies: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Drop each copy of an event (topic, lsn) that arrived within ``delay`` after another copy of it.
+def drop_redeliveries(lake, batch: DataFrame, batch_id: int, delay: str, disorder: str) -> None:
+    """Judge the copies in a batch of messages beside those of late, and let go of older ones.
 
-    A copy is compared with the one that arrived just before it, dropped or not, whatever the order in
-    which the stream saw them. The first copy of an event always stays.
+    Arrivals may be seen in any order within ``disorder``. Copies older than that, counted from the newest, are
+    closed: their verdict stands. Open ones are judged again with each batch. Closed copies stay beside them only while
+    an open one may follow within ``delay``. Open and closed rows change in one step, under the number of the batch, so
+    one that runs again is known.
     """
-    before = F.lag("recebido_em").over(Window.partitionBy("topico", "lsn").orderBy("recebido_em", "particao", "deslocamento"))
-    millis = F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {delay})")
-    return copies.withColumn("_before", before).where(
-        F.col("_before").isNull() | (F.col("recebido_em") - F.col("_before") > millis)).select("topico", "lsn", "deslocamento", "recebido_em")
+    copies = C.envelopes(batch).withColumn("lsn", F.col("env.source.lsn")).select(*COPY_COLUMNS, F.lit(False).alias("closed"))
+    before = []
+    if lake.exists(*COPIES):
+        before = [p for p in lake.partitions(*COPIES) if p["open"] == "true"]
+        if any(int(p["batch"]) >= batch_id for p in before):
+            return
+        copies = lake.read(*COPIES).where("open").select(*COPY_COLUMNS, "closed").unionByName(copies)
+    judged = judged_copies(copies, delay).checkpoint()
+    newest = judged.agg(F.max("recebido_em")).first()[0]
+    if newest is None:
+        return
+    closes = F.lit(newest) - millis(disorder)
+    closing, still_needed = F.col("recebido_em") < closes, F.col("recebido_em") >= closes - millis(delay)
+    rows = (judged.where(still_needed).withColumn("closed", closing).withColumn("open", F.lit(True))
+            .unionByName(judged.where(closing & ~F.col("closed") & F.col("kept")).withColumn("closed", F.lit(True)).withColumn("open", F.lit(False))))
+    rows = rows.withColumn("batch", F.lit(batch_id))
+    if before:
+        lake.overwrite_partitions(rows, *COPIES, emptied=[{"open": "true", "batch": p["batch"]} for p in before])
+    else:
+        lake.replace(rows, *COPIES, ("open", "batch"))
+
+
+def start_dropping_redeliveries(messages: DataFrame, lake, checkpoint: str, delay: str = "2 hours", disorder: str = "7 days",
+                                trigger: dict | None = None):
+    """Keep a table of change messages without redeliveries; ``without_redeliveries`` reads it."""
+    return (messages.writeStream.foreachBatch(lambda batch, batch_id: drop_redeliveries(lake, batch, batch_id, delay, disorder))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def without_redeliveries(lake) -> DataFrame:
+    """The copies kept so far: closed ones, and open ones by their present verdict."""
+    return lake.read(*COPIES).where(F.col("kept") & (F.col("open") != F.col("closed"))).select("topico", "lsn", "deslocamento", "recebido_em")
 
 
 # Entry functions
@@ -216,10 +253,10 @@ def order_item_upserts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_stream_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the change stream's copies and return those that are not redeliveries."""
-    root = run_folder(spark, "dedup")
-    _run(start_copies(stream_source(spark, tables_dir, "cdc_mensagens"), f"{root}/copies", f"{root}/_checkpoints"))
-    return without_redeliveries(spark.read.parquet(f"{root}/copies"))
+    """The change messages without those that were delivered again within two hours."""
+    lake = _lake(spark, "dedup")
+    _run(start_dropping_redeliveries(stream_source(spark, tables_dir, "cdc_mensagens"), lake, f"{lake.root}/_checkpoints"))
+    return without_redeliveries(lake)
 
 
 # Reference SQL (DuckDB) for the people table kept from the stream: the batch answer.

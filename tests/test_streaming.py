@@ -60,38 +60,61 @@ def test_apply_people_is_idempotent_when_a_batch_is_replayed(spark):
     assert once.where(~F.col("deleted")).count() == batch.count()
 
 
-@pytest.mark.parametrize("parts", [1, 5])
-def test_redelivery_removal_keeps_both_laws(spark, parts):
-    folder, out = tables_dir("odd"), run_folder(spark, "dedup_test")
+def _assert_both_laws(arrivals, kept):
+    """Every event appears; no copy that arrived within two hours after another one does."""
+    assert kept.keys() == arrivals.keys()
+    hours = 2 * 3600 * 1000
+    for event, times in kept.items():
+        assert len(set(times)) == len(times)
+        for t in times:
+            assert not any(t - hours <= other < t for other in arrivals[event])
+
+
+def _by_event(rows):
+    found = {}
+    for r in rows:
+        found.setdefault((r.topico, r.lsn), []).append(r.recebido_em)
+    return found
+
+
+@pytest.mark.parametrize("parts,disorder", [(1, "7 days"), (5, "5000 days")])
+def test_redelivery_removal_keeps_both_laws(spark, parts, disorder):
+    folder, lake = tables_dir("odd"), new_lake(spark, "dedup_test")
     messages = read_source(spark, folder, "cdc_mensagens")
     # Files hold arrivals in no order of time.
     source = run_folder(spark, "shuffled")
     for i in range(parts):
         messages.where(F.pmod(F.xxhash64("deslocamento"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{source}/part={i:02d}")
     for _ in range(2):  # the second run resumes and finds nothing new
-        q = cdc_stream.start_copies(_stream(spark, source, messages.schema), out, f"{out}_progress")
+        q = cdc_stream.start_dropping_redeliveries(_stream(spark, source, messages.schema), lake, f"{lake.root}/progress", disorder=disorder)
         q.awaitTermination()
         assert q.exception() is None
-    copies = spark.read.parquet(out)
-    arrivals = {}
-    for r in copies.collect():
-        arrivals.setdefault((r.topico, r.lsn), []).append(r.recebido_em)
-    kept = {}
-    for r in cdc_stream.without_redeliveries(copies).collect():
-        kept.setdefault((r.topico, r.lsn), []).append(r.recebido_em)
-    assert copies.count() == C.envelopes(messages).count() and kept.keys() == arrivals.keys()
-    hours = 2 * 3600 * 1000
-    for event, times in kept.items():
-        assert len(set(times)) == len(times)
-        for t in times:
-            assert not any(t - hours <= other < t for other in arrivals[event])
+    copies = C.envelopes(messages).select("topico", F.col("env.source.lsn").alias("lsn"), "recebido_em")
+    _assert_both_laws(_by_event(copies.collect()), _by_event(cdc_stream.without_redeliveries(lake).collect()))
+
+
+def test_old_copies_are_let_go_and_nothing_is_lost_when_arrivals_are_a_little_out_of_order(spark):
+    folder, lake = tables_dir("sf0.001"), new_lake(spark, "dedup_state")
+    messages = read_source(spark, folder, "cdc_mensagens").checkpoint()
+    first, last = messages.agg(F.min("recebido_em"), F.max("recebido_em")).first()
+    # Eight batches by time of arrival, a few hours out of order.
+    shuffled = F.col("recebido_em") + F.pmod(F.xxhash64("deslocamento"), F.lit(5 * 3_600_000))
+    part = F.floor((shuffled - first) * 8 / (last - first + 6 * 3_600_000))
+    state = []
+    for n in range(8):
+        for _ in range(2):  # each batch runs twice, as after a crash
+            cdc_stream.drop_redeliveries(lake, messages.where(part == n), n, "2 hours", "6 hours")
+        state.append(lake.read(*cdc_stream.COPIES).where("open").count())
+    copies = C.envelopes(messages).select("topico", F.col("env.source.lsn").alias("lsn"), "recebido_em").collect()
+    assert max(state) < len(copies) / 10
+    _assert_both_laws(_by_event(copies), _by_event(cdc_stream.without_redeliveries(lake).collect()))
 
 
 def test_redelivery_is_judged_by_the_copy_just_before(spark):
     # Made-up arrivals 90 minutes apart: each follows the one before within the delay.
     rows = [("t", 1, 0, n, n * 90 * 60_000) for n in range(4)] + [("t", 1, 0, 9, 20 * 3_600_000)]
     copies = spark.createDataFrame(rows, "topico string, lsn long, particao int, deslocamento long, recebido_em long")
-    assert sorted(r.deslocamento for r in cdc_stream.without_redeliveries(copies).collect()) == [0, 9]
+    assert sorted(r.deslocamento for r in cdc_stream.judged_copies(copies, "2 hours").where("kept").collect()) == [0, 9]
 
 
 def _split_table(spark, folder, name, parts, column="created_at"):

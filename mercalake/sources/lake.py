@@ -63,11 +63,13 @@ class Lake:
     """A lake root with one catalog database per layer.
 
     ``namespace`` prefixes the database names so that several lakes can share a
-    session catalog; layer ``silver`` of namespace ``shop_`` is database ``shop_silver``.
+    session catalog; layer ``silver`` of namespace ``shop_`` is database ``shop_silver``. ``file_format`` is
+    that of all its files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "", file_format: str = "parquet"):
         self.spark = spark
+        self.file_format = file_format
         # A table by day has about a thousand files whatever its size. Unless the session says
         # otherwise, let several tasks write those of a small one.
         if spark.conf.get(SMALLEST_TASK, None) is None:
@@ -120,15 +122,16 @@ class Lake:
     def _create(self, layer: str, table: str, fields: dict[str, str], partition_by: Sequence[str], location: str) -> None:
         columns = ", ".join(f"{_quote(name)} {kind}" for name, kind in fields.items())
         by = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet {by} LOCATION {_sql_literal(location)}")
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({columns}) USING {self.file_format} {by} LOCATION {_sql_literal(location)}")
 
-    def _write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> tuple[str, list[dict]]:
+    def _write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], cluster_by: Sequence[str],
+               rows_per_file: int | None = None) -> tuple[str, list[dict]]:
         """Put the rows in a fresh folder; returns its tag and its partitions."""
         self.ensure_layer(layer)
         tag = uuid.uuid4().hex[:12]
         location = f"{self.folder(layer, table)}/{WRITE}={tag}"
-        writer = laid_out(df, partition_by, cluster_by).write
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
+        writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else laid_out(df, partition_by, cluster_by).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).format(self.file_format).save(location)
         if not partition_by:
             return tag, [{WRITE: tag}]
         # The catalog finds out which values were written.
@@ -178,12 +181,14 @@ class Lake:
         self._publish(layer, table, {f.name: f.dataType.simpleString() for f in df.schema}, partition_by, partitions, at)
         return f"{self.folder(layer, table)}/{WRITE}={tag}"
 
-    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, cluster_by: Sequence[str] = (), emptied: Iterable[dict] = ()) -> None:
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, cluster_by: Sequence[str] = (), emptied: Iterable[dict] = (),
+                             rows_per_file: int | None = None) -> None:
         """Replace exactly the partitions present in ``df``, and drop those in ``emptied`` that it lacks, in one
-        step; others are kept. Columns that the table lacks are added, where older rows hold NULL."""
+        step; others are kept. Columns that the table lacks are added, where older rows hold NULL. With
+        ``rows_per_file`` rows are written as they are dealt to tasks, in files of at most so many."""
         by = self.partition_columns(layer, table)
         fields, rows = self._merged(df, layer, table)
-        _, new = self._write(rows, layer, table, by, cluster_by)
+        _, new = self._write(rows, layer, table, by, cluster_by, rows_per_file)
         value = lambda partition: tuple(partition[c] for c in by)
         gone = {value(p) for p in new} | {tuple(None if s[c] is None else str(s[c]) for c in by) for s in emptied}
         self._publish(layer, table, fields, by, [p for p in self.partitions(layer, table) if value(p) not in gone] + new)

@@ -3,7 +3,7 @@
 Menus, notices and other boilerplate repeat across the documents of a host. Every normalised
 line is hashed; Spark counts the distinct documents of the host that hold it and removes the
 lines above the limits. A document is rejected if little is left of it, if it has hardly any
-words, or if it mostly repeats itself.
+words, or if it mostly repeats itself. Of documents that are nearly the same, one always stays.
 """
 
 from __future__ import annotations
@@ -102,7 +102,8 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Returns ``key``, ``host``, ``text_hash``, the counts, ``removed_lines`` (hashes of the lines to
     remove), ``n_removed_words``, ``base_failed`` and ``kept``. Copies of a text within a host
-    count as one document, so copying a page does not turn it into boilerplate. NULL and empty
+    count as one document, so copying a page does not turn it into boilerplate; of near copies that lose
+    the same lines, one text is kept whole. NULL and empty
     texts have no words and fail. Documents without a host form one host. Rows that share a key
     are judged by their own texts. An empty table gives an empty result.
     """
@@ -119,17 +120,25 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     common = (distinct.select("host", F.inline(F.arrays_zip("lines", "line_chars"))).groupBy("host", F.col("lines").alias("line"))
               .agg(F.count("*").alias("n_with_line"), F.max("line_chars").alias("chars")).where(F.col("n_with_line") > max_documents)
               .join(hosts, "host").where((F.col("chars") >= min_line_chars) | (F.col("n_with_line") > max_host_share * F.col("n_host")))
-              .select("host", "line"))
-    removed = (distinct.select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-               .select("host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-               .join(common, ["host", "line"]).groupBy("host", "text_hash")
-               .agg(F.collect_list("line").alias("removed_lines"), F.sum("words").alias("n_removed_words")))
+              .select("host", "line", "n_with_line")).checkpoint()
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.col("n_words") - F.col("n_removed_words")
+    enough_left = F.col("n_words") - F.col("n_removed_words") >= min_left_share * F.col("n_words")
+    removed = (distinct.select("host", "text_hash", "n_words", base_failed.alias("base_failed"), F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+               .select("host", "text_hash", "n_words", "base_failed", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+               .join(common, ["host", "line"]).groupBy("host", "text_hash", "n_words", "base_failed")
+               .agg(F.collect_list("line").alias("removed_lines"), F.sum("words").alias("n_removed_words"))).checkpoint()
+    # Near copies make each other's lines look like boilerplate. A line is theirs if most texts that hold it have
+    # little else; of the texts that share such lines, one stays whole.
+    depleted = removed.where(~F.col("base_failed") & ~enough_left).select("host", "text_hash", F.explode("removed_lines").alias("line"))
+    copied = (depleted.groupBy("host", "line").agg(F.count("*").alias("n_depleted")).join(common, ["host", "line"])
+              .where(2 * F.col("n_depleted") > F.col("n_with_line")).select("host", "line"))
+    spared = (depleted.join(copied, ["host", "line"]).groupBy("host", "text_hash").agg(F.min("line").alias("line"))
+              .groupBy("host", "line").agg(F.min("text_hash").alias("text_hash")).select("host", "text_hash"))
+    removed = removed.join(spared, ["host", "text_hash"], "left_anti").drop("n_words", "base_failed")
     return (described.join(removed, ["host", "text_hash"], "left")
             .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
             .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & (left >= min_left_share * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & enough_left)
             .select(F.col("key").alias(key), "host", "text_hash", *COUNTS, "removed_lines", "n_removed_words",
                     "base_failed", "kept"))
 

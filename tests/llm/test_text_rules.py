@@ -63,6 +63,19 @@ def test_common_lines_are_removed_however_large_the_source_is(spark):
     assert cleaned[5] == own(5) + "\nsee below" and 500 not in cleaned and len(cleaned) == 200
 
 
+def test_one_of_many_near_copies_stays_whole(spark):
+    # Made-up articles of twelve lines; each copy differs in one word of one line.
+    lines = [" ".join(f"story{n}part{i}" for i in range(10)) + " town" for n in range(12)]
+    copies = ["\n".join(line.replace("town", f"town{i}") if n == i else line for n, line in enumerate(lines)) for i in range(12)]
+    others = [f"page {i} has a text of its own with quite a few words that nobody else has written so far\n" + "about us | contact | imprint | privacy" for i in range(20)]
+    rows = [(n, t, "host") for n, t in enumerate(copies + copies[:2] + others)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in clean_documents(documents).collect()}
+    kept = {t for n, t in cleaned.items() if n < 14}
+    assert 1 <= len(kept) <= 2 and kept <= set(copies)
+    assert {n for n in cleaned if n >= 14} == set(range(14, 34)) and not any("imprint" in cleaned[n] for n in range(14, 34))
+
+
 def test_line_quality_on_odd_rows(odd_documents):
     rows = judge_documents(odd_documents).collect()
     assert len(rows) == 10 and not any(r["kept"] for r in rows)

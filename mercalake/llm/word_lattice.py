@@ -107,6 +107,20 @@ def fitted_weights(words: DataFrame, weights: dict[bytes, float]) -> dict[bytes,
     return {piece: log((found.get(piece, 0.0) + PRIOR_PIECES * exp(weight)) / total) for piece, weight in weights.items()}
 
 
+def pack_numbers(numbers: np.ndarray, n_words: np.ndarray) -> bytes:
+    """The word numbers of texts of ``n_words`` words each, compressed. Scores do not depend on the order of
+    words, so each text's numbers ascend, and mostly small steps are stored, a plane for each of their bytes."""
+    top = int(numbers.max(initial=0)) + 1
+    ascending = np.sort(np.repeat(np.arange(len(n_words)), n_words) * top + numbers) % top
+    steps = np.diff(ascending, prepend=0).astype("<i4")
+    return zstandard.compress(steps.view("u1").reshape(-1, 4).T.tobytes())
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i4").ravel())
+
+
 def write_blocks(documents: DataFrame, folder: str) -> DataFrame:
     """Store ``key``, ``held_out`` and ``text`` rows as blocks of numbered words; each block lists its distinct
     words and how often its training documents hold them."""
@@ -120,7 +134,7 @@ def write_blocks(documents: DataFrame, folder: str) -> DataFrame:
             numbers, n_words, words = number_words(rows["text"])
             held_out = rows["held_out"].to_numpy()
             counts = np.bincount(numbers[~np.repeat(held_out, n_words)], minlength=len(words))
-            columns = [rows["key"].combine_chunks(), pa.array(held_out), pa.array(n_words), zstandard.compress(numbers.astype("<u4").tobytes(), 1), words, pa.array(counts)]
+            columns = [rows["key"].combine_chunks(), pa.array(held_out), pa.array(n_words), pack_numbers(numbers, n_words), words, pa.array(counts)]
             yield pa.record_batch([pa.array([c], pa.binary()) if isinstance(c, bytes) else pa.ListArray.from_arrays([0, len(c)], c) for c in columns],
                                   names=schema.names)
 
@@ -173,7 +187,7 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
             for i in range(batch.num_rows):
                 value = lambda name: batch.column(name)[i].values
                 n_words = value("n_words").to_numpy()
-                numbers = np.frombuffer(zstandard.decompress(batch.column("numbers")[i].as_py()), "<u4")
+                numbers = unpack_numbers(batch.column("numbers")[i].as_py())
                 found = value("values")
                 order = np.argsort(found.field("at").to_numpy()) if found is not None else np.empty(0, "i8")
                 c, score = ((found.field(f).to_numpy()[order] if found is not None else np.empty(0)) for f in ("c", "score"))

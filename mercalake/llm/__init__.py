@@ -13,6 +13,9 @@ Each module holds one operator with a general DataFrame interface and a job func
 * ``licenses``       - licence texts found through their rare words
 * ``packing``        - documents packed into training sequences
 * ``token_counts``   - token counts by byte-pair merging
+* ``collocations``   - phrases whose words belong together
+* ``word_lattice``   - language-model scores over all splits of words into pieces
+* ``hard_negatives`` - rows of another label that score nearly as high as a positive
 
-``encoding``, ``rows``, ``files`` and ``components`` are shared helpers.
+``encoding``, ``rows``, ``word_ids``, ``files`` and ``components`` are shared helpers.
 """

@@ -1,13 +1,12 @@
 """Benchmark passages in documents, found through a distributed positional index.
 
-A benchmark item is a set of windows of ten consecutive words. Each window is looked up by its
-rarest word, as counted over all documents. The postings of that word carry the words around it.
-Where the second rarest stands among them at its own place in the window, the whole phrase is
-compared. Windows whose two rarest words only stand near each other are reported as
-proximity matches.
-
-Everything is DataFrame code. Words are split, looked up and compared in one pass over the
-documents; only postings of rare words leave it.
+A benchmark item is a set of windows of ten consecutive words. Each window is looked up by its two
+rarest words, as counted over all documents. The index holds the postings of all such words. The
+two lists are intersected by document and adjusted position; where they meet, the whole phrase is
+compared with the words that the rarest word's posting carries. Windows whose two rarest words only
+stand near each other are reported as proximity matches.
+
+Everything is DataFrame code. Only postings of rare words leave the pass over the documents.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.llm.word_index import count_terms, count_words, postings, sent_if_small, split_words
+from mercalake.llm.word_index import count_terms, count_words, intersect, postings, sent_if_small, split_words
 from mercalake.session import run_folder
 from mercalake.sources.tables import read_source
 
@@ -38,13 +37,15 @@ def item_windows(benchmark: DataFrame, key: str = "item_id", text: str = "text",
 def rarest_terms(windows: DataFrame, documents: DataFrame, text: str = "text") -> DataFrame:
     """``windows`` with the rarest word (``term``, ``place``) and the second (``term2``, ``place2``).
 
-    A tie goes to the earlier place; a window of one word has no second.
+    A word that is repeated counts at its first place, and a tie goes to the earlier place. In a
+    window of one word, or of one word repeated, that word is also the second.
     """
     placed = windows.select("window", F.posexplode("window").alias("place", "term"))
+    placed = placed.groupBy("window", "term").agg(F.min("place").alias("place"))
     counts = count_terms(documents, placed.select("term").distinct().checkpoint(), text)
     ranked = placed.join(counts, "term").groupBy("window").agg(
         F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("r"))
-    first, second = F.get("r", F.lit(0)), F.get("r", F.lit(1))
+    first, second = F.get("r", F.lit(0)), F.coalesce(F.get("r", F.lit(1)), F.get("r", F.lit(0)))
     return windows.join(ranked, "window").select(
         "window", "items", first["term"].alias("term"), first["place"].alias("place"),
         second["term"].alias("term2"), second["place"].alias("place2"))
@@ -55,24 +56,27 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, folder: str, text:
     """Windows of benchmark items in documents.
 
     Returns the columns of ``documents`` other than the text with ``items``, ``start`` (position of
-    the window's first word), ``length`` and ``exact``: true for the phrase itself, false where
-    only its two rarest words stand within a window's length. The index is stored under ``folder``.
+    the window's first word), ``length`` and ``exact``: true for the phrase itself, false where its two
+    rarest words stand less than a window's length from their places to each other. The index is
+    stored under ``folder``.
     """
     spark = documents.sparkSession
-    windows = rarest_terms(item_windows(benchmark, item_key, item_text, window_words), documents, text).checkpoint()
-    terms = windows.groupBy("term").agg(
-        F.max("place").alias("before"), F.max(F.size("window") - 1 - F.col("place")).alias("after")).checkpoint()
-    postings(documents, terms, text).write.parquet(f"{folder}/postings")
-    found = spark.read.parquet(f"{folder}/postings").join(sent_if_small(windows), "term")
-    # Where the window starts in the document, and in the words around the posting.
-    start, within = F.col("position") - F.col("place"), F.col("ahead") - F.col("place")
-    meets = F.col("term2").isNull() | (F.get("around", within + F.col("place2")) == F.col("term2"))
+    gap = (F.col("place2") - F.col("place")).alias("gap")
+    windows = rarest_terms(item_windows(benchmark, item_key, item_text, window_words), documents, text).withColumn("gap", gap).checkpoint()
+    # Neighbouring windows mostly share their two words, which are then looked up once.
+    pairs = windows.select("term", "term2", "gap").distinct().withColumn("pair", F.monotonically_increasing_id()).checkpoint()
+    around = windows.select("term", F.col("place").alias("before"), (F.size("window") - 1 - F.col("place")).alias("after"))
+    terms = (around.unionByName(windows.select(F.col("term2").alias("term")), allowMissingColumns=True)
+             .groupBy("term").agg(F.max("before").alias("before"), F.max("after").alias("after")).checkpoint())
+    named = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("doc"), F.col(text).alias("text"))
+    postings(named, terms).write.parquet(f"{folder}/postings")
+    looked_up = windows.join(pairs, ["term", "term2", "gap"]).select("pair", "window", "items", "place", (F.col("term") != F.col("term2")).alias("two")).checkpoint()
+    found = intersect(spark.read.parquet(f"{folder}/postings"), pairs, window_words - 1).join(sent_if_small(looked_up), "pair")
+    # Where the window starts in the words around the posting.
+    within = F.col("ahead") - F.col("place")
     phrase = F.slice("around", F.greatest(within, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    exact = (within >= 0) & F.coalesce(meets, F.lit(False)) & phrase
-    near = F.coalesce(F.array_contains("around", F.col("term2")), F.lit(False))
-    keys = [c for c in documents.columns if c != text]
-    return (found.withColumn("exact", exact).where(F.col("exact") | near)
-            .select(*keys, "items", start.alias("start"), F.size("window").alias("length"), "exact"))
+    return (found.withColumn("exact", F.col("meets") & (within >= 0) & phrase).where("exact OR two")
+            .select("doc.*", "items", (F.col("position") - F.col("place")).alias("start"), F.size("window").alias("length"), "exact"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, folder: str, key: str = "doc_id", text: str = "text",

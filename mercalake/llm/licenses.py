@@ -2,9 +2,10 @@
 
 Every licence is known by a template: a passage of its text or of its usual notice, with a key
 phrase that must be there word for word. The words of the templates are counted over all
-documents; the rarest of each key phrase, that with the highest inverse document frequency, is
-looked up in the documents, so no match can be missed. Each place found is lined up with the template by relative position. A licence is
-reported if enough words agree there and the key phrase is complete.
+documents. The two rarest of each key phrase, those with the highest inverse document frequency,
+are looked up in the documents, so no match can be missed. Their postings are intersected by
+relative position, and each place found is lined up with the template. A licence is reported if
+enough words agree there and the key phrase is complete.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.llm.word_index import count_terms, count_words, postings, sent_if_small
-from mercalake.session import shared_root
+from mercalake.llm.word_index import count_terms, count_words, intersect, postings, sent_if_small
+from mercalake.session import run_folder, shared_root
 from mercalake.sources.tables import read_source
 
 # Phrases that name a licence by themselves.
@@ -77,26 +78,32 @@ def find_licenses(documents: DataFrame, patterns: list[Pattern] | None = None, t
     placed = table.select("*", F.posexplode("words").alias("place", "term"))
     counts = count_terms(documents, placed.select("term").distinct().checkpoint(), text)
     # A pattern can only be found if enough of its words occur at all. Its key phrase is complete or
-    # absent, so the rarest word of that is enough.
+    # absent, so the rarest words of that are enough.
     known = F.filter("r", lambda w: w["n"] > 0)
     least = F.when(F.col("phrase"), 1.0).otherwise(min_share)
     in_key = F.filter("r", lambda w: (w["place"] >= F.col("key_at")) & (w["place"] < F.col("key_at") + F.col("key_words")))
-    probes = (placed.join(counts, "term").groupBy("pattern", "label", "words", "key_at", "key_words", "phrase")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("r"))
-              .where(F.size(known) >= least * F.size("r"))
-              .withColumn("p", F.get(in_key, F.lit(0))).where("p.n > 0")
-              .select("pattern", "label", "words", "key_at", "key_words", "phrase", "p.place", "p.term")).checkpoint()
-    terms = probes.groupBy("term").agg(
-        F.max("place").alias("before"), F.max(F.size("words") - 1 - F.col("place")).alias("after")).checkpoint()
-    near = postings(documents, terms, text).join(sent_if_small(probes), "term").where("ahead >= place")
+    first, second = F.get("k", F.lit(0)), F.coalesce(F.get("k", F.lit(1)), F.get("k", F.lit(0)))
+    pairs = (placed.join(counts, "term").groupBy("pattern", "label", "words", "key_at", "key_words", "phrase")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("r"))
+             .where(F.size(known) >= least * F.size("r")).withColumn("k", in_key).where(first["n"] > 0)
+             .select(F.col("pattern").alias("pair"), "label", "words", "key_at", "key_words", "phrase", first["place"].alias("place"),
+                     first["term"].alias("term"), second["term"].alias("term2"), (second["place"] - first["place"]).alias("gap"))).checkpoint()
+    around = pairs.select("term", F.col("place").alias("before"), (F.size("words") - 1 - F.col("place")).alias("after"))
+    terms = (around.unionByName(pairs.select(F.col("term2").alias("term")), allowMissingColumns=True)
+             .groupBy("term").agg(F.max("before").alias("before"), F.max("after").alias("after")).checkpoint())
+    named = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("doc"), F.col(text).alias("text"))
+    folder = run_folder(documents.sparkSession, "license-index")
+    postings(named, terms).write.parquet(f"{folder}/postings")
+    found = intersect(documents.sparkSession.read.parquet(f"{folder}/postings"), pairs)
+    patterns = pairs.select("pair", "label", "words", "key_at", "key_words", "phrase", "place")
+    near = found.join(sent_if_small(patterns), "pair").where("ahead >= place")
     lined_up = F.slice("around", F.greatest(F.col("ahead") - F.col("place"), F.lit(0)) + 1, F.size("words"))
     key = lambda words: F.slice(words, F.col("key_at") + 1, F.col("key_words"))
     agree = F.size(F.filter(F.zip_with("lined_up", "words", lambda a, b: a.eqNullSafe(b)), lambda same: same))
-    keys = [c for c in documents.columns if c != text]
     return (near.withColumn("lined_up", lined_up).where(key("lined_up") == key("words"))
             .withColumn("share", agree / F.size("words")).where(F.col("share") >= min_share)
-            .select(*keys, "pattern", "label", "phrase", (F.col("position") - F.col("place")).alias("start"), "share")
-            .distinct().drop("pattern"))
+            .select("doc", "pair", "label", "phrase", (F.col("position") - F.col("place")).alias("start"), "share")
+            .distinct().select("doc.*", "label", "phrase", "start", "share"))
 
 
 def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

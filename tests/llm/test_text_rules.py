@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from corpus_fixtures import odd_documents, texts
+from mercalake.llm import word_index
 from mercalake.llm.decontaminate import contamination, find_passages, without_contaminated
 from mercalake.llm.licenses import scan_licenses
 from mercalake.llm.line_quality import clean_documents, describe, judge_documents, repeated_words
@@ -183,11 +184,25 @@ def test_contamination_equals_plain_version(spark):
     assert {r["n_hit"] for r in contamination(df, benchmark.limit(0), run_folder(spark, "index")).collect()} == {0}
 
 
-def test_phrases_and_their_words_nearby(spark):
+def test_phrases_and_their_words_nearby(spark, monkeypatch):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
-    documents = spark.createDataFrame([(1, "so " + item), (2, "kappa iota and theta or eta of zeta"), (3, "alpha")], "doc_id long, text string")
-    found = find_passages(documents, spark.createDataFrame([(1, item)], "item_id long, text string"), run_folder(spark, "index"))
-    assert {(r["doc_id"], r["start"]) for r in found.where("exact").collect()} == {(1, 1)}
+    rare = " ".join(item.split()[2:])  # "beta" is the rarest word, then "alpha"
+    texts = ["so " + item, "alpha or beta", "beta alpha", "alpha" + " x" * 10 + " beta", "alpha" + " x" * 9 + " beta", "alpha", rare, rare, rare, rare, rare]
+    documents = spark.createDataFrame([(n, t, "clash", "clash") for n, t in enumerate(texts)], "doc_id long, text string, term string, pair string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    # Also with tables that are joined by shuffle.
+    for size in (word_index.MAX_BROADCAST_BYTES, 0):
+        monkeypatch.setattr(word_index, "MAX_BROADCAST_BYTES", size)
+        found = find_passages(documents, benchmark, run_folder(spark, "index")).collect()
+        assert {(r["doc_id"], r["start"], r["exact"]) for r in found} == {(0, 1, True), (1, 1, False), (2, -1, False), (4, 9, False)}
+
+
+def test_contamination_of_a_long_text_of_many_words(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    text = " ".join([item] * 20_000 + ["w3 w4"] * 20_000)
+    found = contamination(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                          spark.createDataFrame([(1, item)], "item_id long, text string"), run_folder(spark, "index")).first()
+    assert (found["n_words"], found["n_hit"]) == (280_000, 240_000)
 
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}

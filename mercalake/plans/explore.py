@@ -125,17 +125,25 @@ def sample_products_by_category(produtos: DataFrame, n: int = 5, seed=42, catego
     return picked.select(F.col("rank").cast("int"), "id", "id_categoria", "descricao", "valor_unit")
 
 
+def stage_delays(pedidos: DataFrame, itens: DataFrame, auditoria: DataFrame) -> DataFrame:
+    """``stage``, the order's ``created_at`` and the delay in ``seconds`` for each pipeline stage that an order reached."""
+    first = lambda rows: rows.groupBy("id_pedido").agg(F.min("created_at").alias("t"))
+    orders = pedidos.select(F.col("id").alias("id_pedido"), "dt_venda", "created_at")
+
+    def delay(rows, stage, start, end):
+        seconds = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1e6)
+        return rows.select(F.lit(stage).alias("stage"), "created_at", seconds.alias("seconds"))
+
+    return (delay(orders, "sale_to_order", "dt_venda", "created_at")
+            .unionByName(delay(orders.join(first(auditoria), "id_pedido"), "order_to_audit", "created_at", "t"))
+            .unionByName(delay(orders.join(first(itens), "id_pedido"), "order_to_items", "created_at", "t")))
+
+
 def order_stage_latency(pedidos: DataFrame, itens: DataFrame, auditoria: DataFrame) -> DataFrame:
     """Delay in seconds between pipeline stages of an order, summarised per stage."""
-    def secs(a, b):
-        return F.timestamp_diff("MICROSECOND", a, b) / F.lit(1e6)
-    first_audit = auditoria.groupBy("id_pedido").agg(F.min("created_at").alias("t"))
-    first_item = itens.groupBy("id_pedido").agg(F.min("created_at").alias("t"))
-    orders = pedidos.select(F.col("id").alias("id_pedido"), "dt_venda", "created_at")
-    sale = latency_summary(orders, "sale_to_order", secs(F.col("dt_venda"), F.col("created_at")))
-    audit = latency_summary(orders.join(first_audit, "id_pedido"), "order_to_audit", secs(F.col("created_at"), F.col("t")))
-    items = latency_summary(orders.join(first_item, "id_pedido"), "order_to_items", secs(F.col("created_at"), F.col("t")))
-    return sale.unionByName(audit).unionByName(items)
+    delays = stage_delays(pedidos, itens, auditoria)
+    stages = [latency_summary(delays.where(F.col("stage") == s), s, F.col("seconds")) for s in ("sale_to_order", "order_to_audit", "order_to_items")]
+    return stages[0].unionByName(stages[1]).unionByName(stages[2])
 
 
 # Loads and checks

@@ -222,3 +222,21 @@ def test_archive_resumes_and_sets_unreadable_messages_aside(spark):
     messages = read_source(spark, folder, "cdc_mensagens")
     readable = C.envelopes(messages).count()
     assert spark.read.json(f"{root}/aside").count() == messages.where("valor is not null").count() - readable > 0
+
+
+def test_flag_state_grows_with_groups_of_people_not_with_people(spark):
+    source, root = run_folder(spark, "many_people"), run_folder(spark, "many_flags")
+    # Made up for the test: 3,000 people with two orders each, the second from another device for every third person.
+    orders = spark.range(6000).select("id", (F.col("id") % 3000).alias("id_pessoa"), F.expr("timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, id)").alias("dt_venda"))
+    device = F.when((F.col("id") >= 3000) & (F.col("id") % 3 == 0), "Tablet").otherwise("Phone")
+    audit = orders.select(F.col("id").alias("id_pedido"), F.col("dt_venda").alias("created_at"), device.alias("dispositivo"), F.lit("6gyf4").alias("geohash"),
+                          F.lit(None).cast("string").alias("telefone"), F.col("dt_venda").alias("updated_at"))
+    orders.coalesce(1).write.parquet(f"{source}/part=0")
+    flags = orders_stream.flag_stream(_stream(spark, source, orders.schema), audit, spark.createDataFrame([("6gyf", "SP")], "geohash string, uf string"), groups=8)
+    q = (flags.writeStream.format("parquet").option("path", f"{root}/flags").option("checkpointLocation", f"{root}/progress")
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]) == 8
+    found = spark.read.parquet(f"{root}/flags")
+    assert found.count() == 6000 and found.where("late or location").isEmpty()
+    assert {r[0] for r in found.where("device_change").select("id_pedido").collect()} == set(range(3000, 6000, 3))

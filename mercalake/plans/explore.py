@@ -7,7 +7,7 @@ SQL over the source tables, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercalake.functions.dates import exact_age, ntz, year_difference
@@ -91,6 +91,23 @@ def order_total_mismatch(pedidos: DataFrame, itens: DataFrame) -> DataFrame:
     return joined.where(bad).select("id", "id_pessoa", "valor_total", "items_total")
 
 
+# Orders and their items are dealt to so many tasks, however few adaptive execution would leave, so that each sorts a small part.
+ORDER_SHARES = 200
+
+
+def order_categories(pedidos: DataFrame, itens: DataFrame, kinds: DataFrame, *about: str) -> DataFrame:
+    """Item rows ``n`` and their amount ``v`` for each order and category, with the order's sale date and the columns ``about``.
+
+    ``kinds`` holds the category ``cat_desc`` of each ``id_produto``. Items get it first and are then dealt by order; the join
+    with the orders and every later grouping that includes the order id need no other exchange.
+    """
+    orders = pedidos.select(F.col("id").alias("id_pedido"), F.col("dt_venda").cast("date").alias("dt_venda"), *about)
+    lines = itens.select("id_pedido", "id_produto", "valor_total").join(kinds, "id_produto", "left") \
+        .select("id_pedido", "cat_desc", "valor_total").repartition(ORDER_SHARES, "id_pedido")
+    return lines.join(orders, "id_pedido").groupBy("id_pedido", "dt_venda", *about, "cat_desc").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("v"))
+
+
 def daily_sales_by_category(pedidos: DataFrame, itens: DataFrame, produtos: DataFrame, categorias: DataFrame) -> DataFrame:
     """Orders, item rows and revenue per sale date and category (NULL category when unknown).
 
@@ -216,21 +233,21 @@ def merge_evolve_orders(pedidos: DataFrame, itens: DataFrame, cut: str = DEFAULT
 def person_purchases(pessoas: DataFrame, pedidos: DataFrame, itens: DataFrame, produtos: DataFrame, categorias: DataFrame) -> DataFrame:
     """One row per buyer: orders, lines, spending, first and last sale date and main category.
 
-    Lines of unknown products or categories count in the totals but not for the main category.
+    Lines of unknown products or categories count in the totals but not for the main category. An order
+    is counted with one of its categories, so that one grouping by person and category serves all columns.
     """
-    orders = pedidos.select(F.col("id").alias("id_pedido"), "id_pessoa", F.col("dt_venda").cast("date").alias("day"))
-    kinds = produtos.join(categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat")), "id_categoria") \
-        .select(F.col("id").alias("id_produto"), "cat")
-    lines = itens.select("id_pedido", "id_produto", F.coalesce("valor_total", F.lit(0)).cast("decimal(20,2)").alias("v")) \
-        .join(orders, "id_pedido").join(kinds, "id_produto", "left")
-    by_order = lines.groupBy("id_pessoa", "id_pedido", "day", "cat").agg(F.count("*").alias("n"), F.sum("v").alias("v"))
-    totals = by_order.groupBy("id_pessoa").agg(
-        F.count_distinct("id_pedido").alias("n_orders"), F.sum("n").alias("n_lines"), F.sum("v").cast("decimal(20,2)").alias("total"),
-        F.min("day").alias("first_sale"), F.max("day").alias("last_sale"))
-    best = by_order.where(F.col("cat").isNotNull()).groupBy("id_pessoa", "cat").agg(F.sum("v").alias("v")) \
-        .groupBy("id_pessoa").agg(F.min(F.struct((-F.col("v")).alias("v"), "cat")).alias("top"))
-    return pessoas.select(F.col("id").alias("id_pessoa"), "nome").join(totals, "id_pessoa").join(best, "id_pessoa", "left").select(
-        "id_pessoa", "nome", "n_orders", "n_lines", "total", "first_sale", "last_sale", F.col("top.cat").alias("top_category"))
+    kinds = produtos.join(categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat_desc")), "id_categoria") \
+        .select(F.col("id").alias("id_produto"), "cat_desc")
+    place = F.row_number().over(Window.partitionBy("id_pedido", "id_pessoa").orderBy("dt_venda", "cat_desc"))
+    by_category = order_categories(pedidos, itens, kinds, "id_pessoa").withColumn("place", place).groupBy("id_pessoa", "cat_desc").agg(
+        F.count_if(F.col("place") == 1).alias("orders"), F.sum("n").alias("n"), F.coalesce(F.sum("v"), F.lit(0)).cast("decimal(20,2)").alias("v"),
+        F.min("dt_venda").alias("first"), F.max("dt_venda").alias("last"))
+    top = F.min(F.when(F.col("cat_desc").isNotNull(), F.struct((-F.col("v")).alias("v"), "cat_desc")))
+    totals = by_category.groupBy("id_pessoa").agg(
+        F.sum("orders").alias("n_orders"), F.sum("n").alias("n_lines"), F.sum("v").cast("decimal(20,2)").alias("total"),
+        F.min("first").alias("first_sale"), F.max("last").alias("last_sale"), top["cat_desc"].alias("top_category"))
+    return pessoas.select(F.col("id").alias("id_pessoa"), "nome").join(totals, "id_pessoa").select(
+        "id_pessoa", "nome", "n_orders", "n_lines", "total", "first_sale", "last_sale", "top_category")
 
 
 # Entry functions

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from mercalake.operators.incremental import high_water_filter
-from mercalake.plans import fraud
+from mercalake.plans import explore, fraud
 from mercalake.sources.tables import read_source
 
 
@@ -40,3 +40,7 @@ def test_cells_are_broadcast(spark):
                                                        read_source(spark, folder, "auditoria_pedidos")),
                                   read_source(spark, folder, "celulas"))
     assert "BroadcastHashJoin" in _plan(located)
+
+
+def test_purchases_read_the_items_once(spark):
+    assert _plan(explore.person_purchases_query(spark, tables_dir("sf0.001"))).count("itens_pedidos.parquet") == 1

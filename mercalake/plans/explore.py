@@ -111,17 +111,11 @@ def order_categories(pedidos: DataFrame, itens: DataFrame, kinds: DataFrame, *ab
 def daily_sales_by_category(pedidos: DataFrame, itens: DataFrame, produtos: DataFrame, categorias: DataFrame) -> DataFrame:
     """Orders, item rows and revenue per sale date and category (NULL category when unknown).
 
-    The revenue sum runs map-side before the shuffle; distinct orders are counted per
-    (date, category) group after a first grouping on (date, category, order).
+    Distinct orders are counted per (date, category) group after a first grouping by order, where they lie together.
     """
-    orders = pedidos.select(F.col("id").alias("id_pedido"), F.col("dt_venda").cast("date").alias("dt_venda"))
     cats = categorias.select(F.col("id").alias("id_categoria"), F.col("descricao").alias("cat_desc"))
-    prods = produtos.select(F.col("id").alias("id_produto"), "id_categoria").join(cats, "id_categoria", "left")
-    lines = itens.select("id_pedido", "id_produto", "valor_total").join(orders, "id_pedido") \
-        .join(prods.select("id_produto", "cat_desc"), "id_produto", "left")
-    per_order = lines.groupBy("dt_venda", "cat_desc", "id_pedido").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("v"))
-    return per_order.groupBy("dt_venda", "cat_desc").agg(
+    kinds = produtos.select(F.col("id").alias("id_produto"), "id_categoria").join(cats, "id_categoria", "left").select("id_produto", "cat_desc")
+    return order_categories(pedidos, itens, kinds).groupBy("dt_venda", "cat_desc").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("n").alias("n_lines"),
         F.coalesce(F.sum("v"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
 

@@ -44,3 +44,10 @@ def test_cells_are_broadcast(spark):
 
 def test_purchases_read_the_items_once(spark):
     assert _plan(explore.person_purchases_query(spark, tables_dir("sf0.001"))).count("itens_pedidos.parquet") == 1
+
+
+def test_daily_sales_deal_items_by_order_into_many_shares(spark):
+    plan = _plan(explore.daily_sales_by_category_query(spark, tables_dir("sf0.001")))
+    assert "hashpartitioning(id_pedido#" in plan and f", {explore.ORDER_SHARES}), REPARTITION_BY_NUM" in plan
+    # Counting an order once in each category needs no exchange of its own.
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(dt_venda" in line and "id_pedido" in line]

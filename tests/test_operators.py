@@ -12,7 +12,7 @@ from mercalake.operators import cdc as C
 from mercalake.operators import history as H
 from mercalake.operators.incremental import high_water_filter, latest_per_key, merge_upsert
 from mercalake.operators.keys import dense_numbering, new_surrogate_keys
-from mercalake.operators.quality import key_violations, quality_gate, sparse_days
+from mercalake.operators.quality import differences_by, key_violations, quality_gate, sparse_days
 from mercalake.operators.sampling import sample_n
 from mercalake.operators.sequence import next_non_null, previous_non_null, previous_row, rows_before
 from mercalake.session import run_folder
@@ -244,3 +244,14 @@ def test_numbering_is_exact_for_many_wide_rows_once_written(spark):
     lag = F.lag("id").over(Window.partitionBy(F.floor(F.col("sk") / 1000)).orderBy("sk"))
     assert found.agg(F.count("*"), F.countDistinct("sk"), F.min("sk"), F.max("sk")).first() == (n, n, 1, n)
     assert found.withColumn("before", lag).where("before >= id").isEmpty()
+
+
+def test_differences_by_compares_only_differing_values_row_by_row(spark):
+    schema = "day int, a string, b string"
+    same = [(1, "x", None), (1, "x", None), (None, "n", "n")]
+    one = spark.createDataFrame([*same, (2, "x", None), (3, "y", "y"), (3, "y", "y"), (None, "m", None)], schema)
+    other = spark.createDataFrame([*same, (2, None, "x"), (3, "y", "y"), (4, "z", None)], schema)
+    found = differences_by(one, other, "day")
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2, 0, 0), (2, 1, 1, 1, 1), (3, 2, 1, 1, 0), (4, 0, 1, 0, 1), (None, 2, 1, 1, 0)}
+    # Equal tables have no row left to compare: only the join with the differing values stands before the grouping by row.
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()

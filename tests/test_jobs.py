@@ -131,3 +131,20 @@ def test_a_partition_value_with_most_rows_is_written_by_several_tasks(spark):
         spark.conf.set(size, before)
     files = [f for f in lake.read("silver", "t").inputFiles() if "/p=1/" in f]
     assert len(files) >= 4 and lake.read("silver", "t").count() == 300_000
+
+
+def test_new_orders_join_a_stored_day_without_rewriting_it(spark):
+    lake, models = new_lake(spark, "added"), [m for m in medallion.MODELS if (m.layer, m.name) == ("bronze", "pedidos")]
+    at = lambda day: datetime.datetime(2025, 3, day)
+    kind = "id_pessoa long, id long, dt_venda timestamp_ntz, valor_total decimal(10,2), created_at timestamp_ntz, updated_at timestamp_ntz"
+    order = lambda key, updated, person=7: (person, key, at(1), None, at(1), at(updated))
+    load = lambda *rows: medallion.refresh(lake, {"pedidos": spark.createDataFrame(rows, kind)}, models)
+    stored = lambda: sorted(map(tuple, lake.read("bronze", "pedidos").select("id", "id_pessoa").collect()))
+    load(order(1, 1), order(2, 1))
+    first = set(lake.read("bronze", "pedidos").inputFiles())
+    load(order(1, 1), order(2, 1), order(3, 2))
+    assert stored() == [(1, 7), (2, 7), (3, 7)]
+    assert first < set(lake.read("bronze", "pedidos").inputFiles())
+    # A changed order still takes the place of the stored one.
+    load(order(1, 3, person=8), order(4, 3))
+    assert stored() == [(1, 8), (2, 7), (3, 7), (4, 7)]

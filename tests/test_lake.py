@@ -96,3 +96,11 @@ def test_data_that_partial_writes_have_replaced_is_removed_once_nothing_reads_it
     lake.overwrite_partitions(spark.range(6, 8).selectExpr("id", "1L as p"), "silver", "t")
     assert lake.remove_replaced(keep, later) == [first]
     assert sorted(r.id for r in lake.read("silver", "t").collect()) == [4, 5, 6, 7]
+
+
+def test_rows_are_not_shuffled_to_meet_a_small_stored_table(spark):
+    lake = new_lake(spark, "small")
+    lake.replace(spark.range(9).withColumn("text", F.lit("a")), "silver", "lookup")
+    lake.replace(spark.range(9).withColumn("p", F.col("id") % 2), "silver", "t", ("p",))
+    plan = lake.read("silver", "t").join(lake.read("silver", "lookup"), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
